@@ -8,20 +8,29 @@ another run is reading.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_work_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context)."""
-    found = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
+
+    On a cluster the setting is required. In local mode every executor runs on this
+    machine, so when nothing is set a fresh temporary folder is used and registered
+    as the checkpoint folder.
+    """
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        found = tempfile.mkdtemp(prefix="run-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(found)
     return found.rstrip("/")
 
 
