@@ -9,55 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DateType,
-    DecimalType,
-    DoubleType,
-    FloatType,
-    IntegerType,
-    LongType,
-    ShortType,
-    StringType,
-    TimestampType,
-)
 
 from evenkeel.functions.salt import row_salt
 from evenkeel.operators.ordering import with_prefix_sum
 from evenkeel.operators.profile import key_counts
-
-# Fixed in-memory widths (bytes) used to estimate row sizes; strings use their length.
-FIXED_WIDTHS = {
-    LongType: 8,
-    DoubleType: 8,
-    TimestampType: 8,
-    IntegerType: 4,
-    FloatType: 4,
-    DateType: 4,
-    ShortType: 2,
-    BooleanType: 1,
-    DecimalType: 16,
-}
-
+from evenkeel.operators.sizing import row_bytes
+from evenkeel.operators.windows import cuts_at_or_below
 
 def repartition_by_key(df: DataFrame, key: str, partitions: int = 4) -> DataFrame:
     """Hash rows into exactly ``partitions`` partitions by ``key``; a key never splits."""
     return df.repartition(partitions, key)
 
 
-def row_bytes(df: DataFrame) -> Column:
-    """Estimated bytes of a row: fixed widths, string lengths, plus 8 per column of overhead."""
-    parts: list[Column] = [F.lit(8 * len(df.columns))]
-    for field in df.schema.fields:
-        if isinstance(field.dataType, StringType):
-            parts.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)))
-        else:
-            parts.append(F.lit(FIXED_WIDTHS.get(type(field.dataType), 16)))
-    return sum(parts[1:], parts[0]).cast("bigint")
-
-
 def estimated_bytes(df: DataFrame) -> int:
     """Estimated total size of ``df``, from one aggregation over its rows."""
     return int(df.select(row_bytes(df).alias("b")).agg(F.sum("b")).first()[0] or 0)
@@ -99,6 +64,53 @@ def frequency_buckets(df: DataFrame, key: str, buckets: int = 100) -> DataFrame:
     return ordered.select(key, "row_count", F.col("rows_before").cast("bigint").alias("rows_before"), bucket.alias("bucket"))
 
 
+def greedy_frequency_groups(df: DataFrame, key: str, groups: int = 100) -> DataFrame:
+    """Group keys walking from rare to frequent, closing a group once it holds ``total // groups`` rows.
+
+    Keys are ordered by row count ascending, then key (NULL first); each key joins the
+    open group, which closes as soon as its total reaches the target. A key is never
+    split.
+
+    The walk runs without gathering keys in one place. Once a key alone reaches the
+    target, every later key (counts ascend) is a group of its own, so only the small
+    keys need walking; their groups each close between the target and twice it, so
+    there are at most about ``groups`` of them. Each group end is one distributed
+    lookup on the checkpointed prefix sums: the first key whose running total reaches
+    the previous end's total plus the target.
+    """
+    counts = key_counts(df, key)
+    total = counts.agg(F.sum("row_count")).first()[0] or 0
+    target = total // max(1, groups)
+    order = [F.col("row_count").asc(), F.col(key).asc_nulls_first()]
+    walked = with_prefix_sum(counts, order, "row_count", "rows_before", rank_col="rank")
+    walked = walked.withColumn("reached", F.col("rows_before") + F.col("row_count")).checkpoint(eager=True)
+    ends: list[int] = []
+    reached = 0
+    singles_after = False
+    while True:
+        nxt = (
+            walked.filter(F.col("reached") >= F.lit(reached + target))
+            .agg(F.min(F.struct("reached", "rank", "row_count")).alias("e"))
+            .first()["e"]
+        )
+        if nxt is None:
+            break
+        ends.append(int(nxt["rank"]))
+        reached = int(nxt["reached"])
+        if nxt["row_count"] >= target:
+            singles_after = True
+            break
+    rank = F.col("rank")
+    if not ends:
+        group = F.lit(0)
+    else:
+        last = ends[-1]
+        within = cuts_at_or_below(rank - 1, ends, 0, len(ends))
+        after = F.lit(len(ends)) + (rank - F.lit(last) - 1) if singles_after else F.lit(len(ends))
+        group = F.when(rank <= F.lit(last), within).otherwise(after)
+    return walked.select(key, "row_count", group.cast("int").alias("group_id"))
+
+
 def lay_out_by_bucket(df: DataFrame, key: str, assignment: DataFrame, buckets: int) -> DataFrame:
     """Move each row to the partition numbered by its key's bucket."""
     a = assignment.select(F.col(key).alias("__bkey"), F.col("bucket").alias("__bucket"))

@@ -43,6 +43,25 @@ SELECT partition_key, row_count, CAST(rows_before AS BIGINT) AS rows_before,
 FROM o"""
 
 
+def run_greedy_frequency_grouping(spark: SparkSession, tables_dir: str, groups: int = 100) -> DataFrame:
+    """Partition keys grouped by a rare-to-frequent walk that closes groups at equal shares."""
+    return layout.greedy_frequency_groups(read_order_rows(spark, tables_dir), "partition_key", groups)
+
+
+GREEDY_KEY_GROUPS_SQL = """
+WITH RECURSIVE c AS (SELECT partition_key, COUNT(*) AS row_count FROM order_rows GROUP BY partition_key),
+o AS (SELECT *, row_number() OVER (ORDER BY row_count, partition_key NULLS FIRST) AS rk FROM c),
+t AS (SELECT SUM(row_count) // 100 AS target FROM c),
+walk(rk, partition_key, row_count, group_id, open_total) AS (
+  SELECT rk, partition_key, row_count, 0, row_count FROM o WHERE rk = 1
+  UNION ALL
+  SELECT o.rk, o.partition_key, o.row_count,
+         CASE WHEN w.open_total >= t.target THEN w.group_id + 1 ELSE w.group_id END,
+         CASE WHEN w.open_total >= t.target THEN o.row_count ELSE w.open_total + o.row_count END
+  FROM walk w JOIN o ON o.rk = w.rk + 1 CROSS JOIN t)
+SELECT partition_key, row_count, CAST(group_id AS INTEGER) AS group_id FROM walk"""
+
+
 def run_salted_spread_partition(spark: SparkSession, tables_dir: str, partitions: int = 100) -> DataFrame:
     """Order lines scattered over ``partitions`` partitions by key and row hash."""
     return layout.salted_spread(read_order_rows(spark, tables_dir), "partition_key", partitions)

@@ -207,7 +207,15 @@ def return_rate_by_product(order_rows: DataFrame, lines: DataFrame) -> DataFrame
     their quantity and the return rate."""
     current = current_lines(order_rows).filter(F.col("product").isNotNull())
     sold = current.groupBy("product").agg(F.count(F.lit(1)).alias("sold_lines"))
-    sales = current.select(F.col("order_id").alias("sales_order_id"), F.col("product").alias("product_id")).distinct()
+    # Only sales that some return line names matter: narrow the large side with the
+    # (checked) return keys before taking distinct pairs.
+    wanted = lines.select("sales_order_id", "product_id").dropna().distinct()
+    probe = F.broadcast(wanted) if has_at_most(wanted, BROADCAST_ROW_LIMIT) else wanted
+    sales = (
+        current.select(F.col("order_id").alias("sales_order_id"), F.col("product").alias("product_id"))
+        .join(probe, ["sales_order_id", "product_id"], "left_semi")
+        .distinct()
+    )
     returned = (
         lines.join(sales, ["sales_order_id", "product_id"], "left_semi")
         .groupBy(F.col("product_id").alias("product"))
