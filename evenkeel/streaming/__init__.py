@@ -1,0 +1 @@
+"""Structured Streaming over landed order files, with checkpointed, replay-safe Parquet sinks."""
