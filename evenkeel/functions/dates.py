@@ -1,8 +1,10 @@
 """Strict date parsing for landed text columns.
 
-Each parser gates the text with a full-match regular expression first, then lets
-``try_to_date`` reject impossible days (``2024-02-30``). Anything that does not
-parse becomes NULL instead of raising, so one bad line never fails a batch.
+Each parser gates the text with a full-match regular expression first, then
+builds ``yyyy-MM-dd`` text and casts it with ``try_cast``, which rejects
+impossible days (``2024-02-30``) and is much cheaper than a formatted parse.
+Anything that does not parse becomes NULL instead of raising, so one bad line
+never fails a batch.
 """
 
 from __future__ import annotations
@@ -22,13 +24,13 @@ DAY_MONTH_YEAR_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 
 def _ymd(year: Column, month: Column, day: Column) -> Column:
     text = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.try_to_date(text, "yyyy-MM-dd")
+    return text.try_cast("date")
 
 
 def iso_day(col: Column | str) -> Column:
     """``yyyy-MM-dd`` text to a date; anything else (or an impossible day) is NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(ISO_DAY_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DAY_PATTERN), c.try_cast("date"))
 
 
 def day_first_date(col: Column | str) -> Column:

@@ -23,7 +23,7 @@ def control_extract_date(col: Column | str) -> Column:
     month = F.regexp_extract(c, CONTROL_RECORD_PATTERN, 2)
     year = F.regexp_extract(c, CONTROL_RECORD_PATTERN, 3)
     return F.when(
-        is_control_record(c), F.try_to_date(F.concat_ws("-", year, month, day), "yyyy-MM-dd")
+        is_control_record(c), F.concat_ws("-", year, month, day).try_cast("date")
     )
 
 
