@@ -272,3 +272,61 @@ SELECT product_id, p[1] AS category,
             THEN CAST(p[3] AS BIGINT) END AS serial,
        regexp_full_match(product_id, '[A-Z]{{3}}-[A-Z]{{2}}-[0-9]{{8}}') AS well_formed
 FROM codes"""
+
+
+def product_price_changes(increments: DataFrame) -> DataFrame:
+    """Each change of a product's selling or cost price between consecutive dated statements.
+
+    Statements are a file's last line of the product, ordered by file date and name;
+    a row appears where either price differs (NULLs compare equal) from the product's
+    previous statement.
+    """
+    stmts = file_statements(increments).select(
+        "product_id",
+        "extract_file",
+        "extract_date",
+        F.col("attrs.selling_price").alias("selling_price"),
+        F.col("attrs.cost_price").alias("cost_price"),
+    )
+    w = Window.partitionBy("product_id").orderBy("extract_date", "extract_file")
+    seq = stmts.select(
+        "*",
+        F.lag("selling_price").over(w).alias("old_selling_price"),
+        F.lag("cost_price").over(w).alias("old_cost_price"),
+        F.lag(F.lit(True)).over(w).alias("seen"),
+    )
+    changed = seq.filter(
+        F.col("seen").isNotNull()
+        & (
+            ~F.col("selling_price").eqNullSafe(F.col("old_selling_price"))
+            | ~F.col("cost_price").eqNullSafe(F.col("old_cost_price"))
+        )
+    )
+    return changed.select(
+        "product_id",
+        F.col("extract_date").alias("changed_on"),
+        "extract_file",
+        "old_selling_price",
+        F.col("selling_price").alias("new_selling_price"),
+        "old_cost_price",
+        F.col("cost_price").alias("new_cost_price"),
+        (F.col("selling_price") - F.col("old_selling_price")).alias("selling_change"),
+    )
+
+
+def run_product_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return product_price_changes(read_landing(spark, tables_dir, "product_increments"))
+
+
+PRODUCT_PRICE_CHANGES_SQL = f"""
+WITH {FILE_DATES_SQL.strip()},{_STATEMENTS_SQL},
+p AS (
+  SELECT product_id, extract_date, extract_file, attrs[10] AS selling_price, attrs[11] AS cost_price,
+         lag(attrs[10]) OVER w AS old_selling_price, lag(attrs[11]) OVER w AS old_cost_price,
+         lag(true) OVER w AS seen2
+  FROM stmts WINDOW w AS (PARTITION BY product_id ORDER BY extract_date, extract_file))
+SELECT product_id, extract_date AS changed_on, extract_file, old_selling_price,
+       selling_price AS new_selling_price, old_cost_price, cost_price AS new_cost_price,
+       selling_price - old_selling_price AS selling_change
+FROM p
+WHERE seen2 AND (selling_price IS DISTINCT FROM old_selling_price OR cost_price IS DISTINCT FROM old_cost_price)"""

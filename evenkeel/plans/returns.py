@@ -250,3 +250,44 @@ SELECT s.product, s.sold_lines, coalesce(r.returned_lines, 0) AS returned_lines,
        CAST(coalesce(r.q, 0) AS BIGINT) AS returned_quantity,
        coalesce(r.returned_lines, 0) / CAST(s.sold_lines AS DOUBLE) AS return_rate
 FROM sold s LEFT JOIN r ON s.product = r.product"""
+
+
+def returns_by_reason_and_week(lines: DataFrame) -> DataFrame:
+    """Return lines and quantity per cleaned reason code and dispatch week (weeks start
+    on Monday), with the reason's share of that week's lines. Undated lines form a
+    NULL week."""
+    typed = lines.select(
+        F.upper(strip_text("return_reason_code")).alias("return_reason_code"),
+        F.date_trunc("week", day_first_date("dispatch_date")).cast("date").alias("dispatch_week"),
+        "quantity",
+    )
+    per_reason = typed.groupBy("dispatch_week", "return_reason_code").agg(
+        F.count(F.lit(1)).alias("line_count"), F.sum("quantity").cast("bigint").alias("total_quantity")
+    )
+    per_week = per_reason.groupBy(F.col("dispatch_week").alias("__week")).agg(
+        F.sum("line_count").alias("week_lines")
+    )
+    joined = per_reason.join(per_week, F.col("dispatch_week").eqNullSafe(F.col("__week")))
+    return joined.select(
+        "dispatch_week",
+        "return_reason_code",
+        "line_count",
+        "total_quantity",
+        (F.col("line_count") / F.col("week_lines")).alias("week_share"),
+    )
+
+
+def run_return_reason_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return returns_by_reason_and_week(read_landing(spark, tables_dir, "return_lines"))
+
+
+RETURN_REASON_BY_WEEK_SQL = f"""
+WITH t AS (
+  SELECT {REASON_SQL} AS return_reason_code,
+         CAST(date_trunc('week', {DAY_FIRST_SQL.format(col="dispatch_date")}) AS DATE) AS dispatch_week,
+         quantity
+  FROM return_lines)
+SELECT dispatch_week, return_reason_code, COUNT(*) AS line_count,
+       CAST(SUM(quantity) AS BIGINT) AS total_quantity,
+       COUNT(*) / CAST(SUM(COUNT(*)) OVER (PARTITION BY dispatch_week) AS DOUBLE) AS week_share
+FROM t GROUP BY dispatch_week, return_reason_code"""
