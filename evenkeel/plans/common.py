@@ -98,7 +98,8 @@ def salted_order_rollup(
     hot = list(hot_keys) if hot_keys is not None else detect_hot_keys(
         order_rows, "partition_key", min_share
     )
-    source = ["order_id", "partition_key", "customer_id", "product", "amount", "order_date", "batch_id", "ingested_at"]
+    # Row-varying columns the roll-up reads anyway, plus the order id.
+    source = ["order_id", "partition_key", "customer_id", "product", "amount", "order_date"]
     salted = salt_hot_keys(
         _rollup_input(order_rows, extra=[c for c in source if c not in ROLLUP_KEYS]),
         "partition_key",
