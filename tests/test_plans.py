@@ -102,3 +102,14 @@ def test_frequency_buckets_land_in_their_partitions(spark, small_dir):
     check = tagged.join(assignment, tagged["partition_key"].eqNullSafe(assignment["partition_key"]))
     assert check.filter(F.col("pid") != F.col("bucket")).isEmpty()
     assert check.count() == rows.count()
+
+
+def test_hot_key_slice_balance_report(spark, mid_dir):
+    report = skew.run_hot_key_slice_balance(spark, mid_dir).collect()
+    assert report, "the hot keys should be reported"
+    counts = {r.partition_key: r.row_count for r in keys.run_key_distribution(spark, mid_dir).collect()}
+    for r in report:
+        assert r.rows == counts[r.partition_key]
+        assert 1 <= r.slices_used <= 10
+        assert r.smallest_slice_rows <= r.largest_slice_rows
+        assert r.imbalance < 2.0
