@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 BLOCK_BYTES = 8 << 20
 PAGE = "bucket long, block long, keys binary, extra binary"
+# Pages with a negative bucket carry a block's own notes to its next step.
+NOTE = -1
 
 
 def text_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
@@ -114,3 +116,15 @@ def read_answers(answers: pa.Table, edges: np.ndarray) -> np.ndarray:
         size = edges[b + 1] - edges[b]
         out[edges[b] : edges[b + 1]] = np.unpackbits(np.frombuffer(bits, np.uint8), count=size)
     return out
+
+
+def seen_elsewhere(got: pa.Table) -> pa.Table:
+    """For each key of each page: does another block have it too?"""
+    parts = [np.frombuffer(k, np.uint64) for k in got["keys"].to_pylist()]
+    keys = np.concatenate(parts)
+    order = np.argsort(keys, kind="stable")
+    same = np.zeros(len(keys) + 1, bool)
+    same[1:-1] = keys[order][1:] == keys[order][:-1]
+    hits = np.zeros(len(keys), bool)
+    hits[order] = same[1:] | same[:-1]
+    return answered(got, hits, [len(p) for p in parts])

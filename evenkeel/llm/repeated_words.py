@@ -22,8 +22,6 @@ SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LETTER_CODES = np.where(SPACE, np.uint64(0), BYTE_CODES)
 STRETCH_BYTES = 1 << 20
-# Pages with a negative bucket carry a block's own notes to its next level.
-NOTE = -1
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -74,12 +72,13 @@ class _Words:
         ids = self.table["doc_id"].fill_null(NO_ID).to_numpy()
         self.ids = np.repeat(ids, counts)
 
-    def anchors(self) -> tuple[np.ndarray, np.ndarray]:
-        """The smallest short window in each full one: its hash for every start."""
+    def anchors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The smallest short window in each full one: the distinct ones with the number of
+        places they stand at, and the one of every start."""
         short = window_lengths(self.window)[0]
         hashes = scramble(run_hashes(self.codes, short)) if len(self.codes) >= short else self.codes[:0]
         chosen = leftmost_minima(hashes, self.window - short + 1)[self.starts] if len(self.starts) else self.starts
-        return np.unique(hashes[np.unique(chosen)], return_counts=True), hashes[chosen]
+        return *np.unique(hashes[np.unique(chosen)], return_counts=True), hashes[chosen]
 
     def windows(self, starts: np.ndarray) -> np.ndarray:
         if not len(starts):
@@ -89,33 +88,20 @@ class _Words:
 
 def _ask_short(window: int, n_buckets: int):
     def ask(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
-        (keys, _), _ = _Words(block, window).anchors()
-        return bl.pages(key[0].as_py(), keys, n_buckets)
+        return bl.pages(key[0].as_py(), _Words(block, window).anchors()[0], n_buckets)
 
     return ask
 
 
-def _seen_elsewhere(got: pa.Table) -> pa.Table:
-    """For each key of each page: does another block have it too?"""
-    parts = [np.frombuffer(k, np.uint64) for k in got["keys"].to_pylist()]
-    keys = np.concatenate(parts)
-    order = np.argsort(keys, kind="stable")
-    same = np.zeros(len(keys) + 1, bool)
-    same[1:-1] = keys[order][1:] == keys[order][:-1]
-    hits = np.zeros(len(keys), bool)
-    hits[order] = same[1:] | same[:-1]
-    return bl.answered(got, hits, [len(p) for p in parts])
-
-
 def _ask_long(window: int, n_buckets: int):
     def ask(key: tuple[pa.Scalar, ...], block: pa.Table, answers: pa.Table) -> pa.Table:
         words = _Words(block, window)
-        (keys, counts), own = words.anchors()
+        keys, counts, own = words.anchors()
         repeated = (counts > 1) | bl.read_answers(answers, bl.bucket_edges(keys, n_buckets))
         alive = repeated[np.searchsorted(keys, own)] if len(own) else np.zeros(0, bool)
         starts = words.starts[alive]
         hashes, first = np.unique(words.windows(starts), return_index=True)
-        note = bl.page_table([NOTE - key[0].as_py()], key[0].as_py(), [np.packbits(alive).tobytes()], [b""])
+        note = bl.page_table([bl.NOTE - key[0].as_py()], key[0].as_py(), [np.packbits(alive).tobytes()], [b""])
         return pa.concat_tables([note, bl.pages(key[0].as_py(), hashes, n_buckets, words.ids[starts][first])])
 
     return ask
@@ -183,7 +169,7 @@ def remove_repeated_words(docs: DataFrame, window: int = 13, block_bytes: int =
     """
     texts, n = bl.text_blocks(docs, block_bytes)
     asked = texts.groupBy("block").applyInArrow(_ask_short(window, n), bl.PAGE)
-    short = asked.groupBy("bucket").applyInArrow(_seen_elsewhere, bl.PAGE)
+    short = asked.groupBy("bucket").applyInArrow(bl.seen_elsewhere, bl.PAGE)
     longer = texts.groupBy("block").cogroup(short.groupBy("block")).applyInArrow(_ask_long(window, n), bl.PAGE)
     long = longer.groupBy("bucket").applyInArrow(_in_earlier_document, bl.PAGE)
     return (
