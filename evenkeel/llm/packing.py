@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.llm.tokens import Encoder, vocabulary_path
+from evenkeel.llm.tokens import encoder, vocabulary_path
 
 GROUP_PIECES = 20_000
 # Fillings tried for each sequence of a group, on average, before the best packing so far is kept.
@@ -145,13 +145,12 @@ def token_pieces(docs: DataFrame, vocabulary: str, end_id: int = 1, capacity: in
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
                 rows = [
                     (doc, i // capacity // 4, ids[i : i + 4 * capacity])
-                    for doc, ids in zip(part["doc_id"].to_pylist(), (x + end for x in encoder.encode(part["text"].to_pylist())), strict=True)
+                    for doc, ids in zip(part["doc_id"].to_pylist(), (x + end for x in encoder(vocabulary).encode(part["text"].to_pylist())), strict=True)
                     for i in range(0, len(ids), 4 * capacity)
                 ]
                 doc_ids, pieces, ids = zip(*rows, strict=True)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.llm.hashing import scramble
 from evenkeel.llm.perfect_hash import PerfectHash
-from evenkeel.llm.tokens import Encoder, vocabulary_path
+from evenkeel.llm.tokens import encoder, vocabulary_path
 from evenkeel.session import new_run_dir
 
 SHARD_BYTES = 16 << 20
@@ -53,12 +53,12 @@ def _write_shard(folder: str, vocabulary: str, end_id: int, dtype: str):
     """Write a partition's documents to one file; give each one's place in it."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, begin = Encoder(vocabulary), TaskContext.get().partitionId(), 0
+        shard, begin = TaskContext.get().partitionId(), 0
         name, out = f"ids/{shard:08d}-{uuid.uuid4().hex}.bin", None
         for batch in batches:
             out = out or _create(folder, name)
             sizes = []
-            for ids in encoder.encode(batch["text"].to_pylist()):
+            for ids in encoder(vocabulary).encode(batch["text"].to_pylist()):
                 whole = np.append(np.frombuffer(ids, "<u4"), np.uint32(end_id))
                 out.write(whole.astype(dtype).tobytes())
                 sizes.append(len(whole))
@@ -109,7 +109,7 @@ def write_tokens(docs: DataFrame, folder: str, vocabulary: str, end_id: int, sha
     spark = docs.sparkSession
     own = docs.select("doc_id", "text").where("doc_id is not null")
     rows, size = own.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    dtype = "<u2" if max(Encoder(vocabulary).tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+    dtype = "<u2" if max(encoder(vocabulary).tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
     ranges = own.repartitionByRange(max(1, -(-(size or 0) // shard_bytes)), "doc_id").sortWithinPartitions("doc_id")
     places = ranges.mapInArrow(_write_shard(folder, vocabulary, end_id, dtype), "doc_id long, shard long, file string, begin long, size long")
     places.write.parquet(f"{folder}/places")

@@ -11,16 +11,20 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import islice
 
 from tokenizers import Tokenizer
 
-# Bounds the memory of the words looked up, at about 200 bytes each.
-KNOWN_WORDS = 800_000
+# Bounds the memory of the words looked up, at about 150 bytes each.
+KNOWN_WORDS = 1_500_000
 GROUP_CHARS = 1 << 19
 SPACES = re.compile(r"\s ")
 BETWEEN = re.compile(r"(?<=\S)(?= )")
+LETTERS = "".join(c for c in map(chr, range(0x41, 0x100)) if c.isalpha() and c not in "ªµº")
+PLAIN = re.compile(f" ?[{LETTERS}]+")
 # Letters, then ASCII marks other than the apostrophe: always tokens of their own.
-MARKED = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
+MARKED = re.compile(f"( ?[{LETTERS}]+)" + r"([!-&(-/:-@\[-`{-~]+)")
 
 
 def vocabulary_path(name: str) -> str:
@@ -35,12 +39,24 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        # A word of these letters is one token of the pre-tokenizer, made letter by letter.
+        self.signs = str.maketrans({c: self._signs(c) for c in LETTERS + " "})
         self.known: dict[str, bytes] = {}
 
+    def _signs(self, letter: str) -> str:
+        normal = self.tokenizer.normalizer
+        parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(normal.normalize_str(letter) if normal else letter)
+        return "".join(part for part, _ in parts)
+
     def _learn(self, words: set[str]) -> None:
-        new = list(words.difference(self.known))
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, [array("I", f.ids).tobytes() for f in found], strict=True))
+        rest, tokenize, signs = [], self.tokenizer.model.tokenize, self.signs
+        for word in words.difference(self.known):
+            if PLAIN.fullmatch(word):
+                self.known[word] = array("I", [t.id for t in tokenize(word.translate(signs))]).tobytes()
+            else:
+                rest.append(word)
+        found = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+        self.known.update(zip(rest, [array("I", f.ids).tobytes() for f in found], strict=True))
 
     def _group(self, texts: list[str]) -> list[bytes]:
         split = []
@@ -51,7 +67,8 @@ class Encoder:
                 first, *rest = text.split(" ")
                 split.append([first, *[" " + w for w in rest]])
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+            # Frequent words are met, and so stand, first.
+            self.known = dict(islice(self.known.items(), KNOWN_WORDS // 2))
         new = set().union(*split).difference(self.known)
         marked = {w: m.groups() for w in new if (m := MARKED.fullmatch(w))}
         self._learn((new - marked.keys()).union(*marked.values()))
@@ -70,3 +87,9 @@ class Encoder:
                 yield from self._group(group)
                 group, size = [], 0
         yield from self._group(group)
+
+
+@lru_cache(maxsize=2)
+def encoder(path: str) -> Encoder:
+    """The encoder of this Python worker, which keeps its words from task to task."""
+    return Encoder(path)
