@@ -40,12 +40,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove long passages that occur more than once. Documents stay, if with an empty text.
 
-    A character that a removed span cuts goes with it. doc_id must be unique.
+    A character that a removed span cuts goes with it. Rows with equal doc_id get the columns of one of them.
     """
     kept = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     left = remove_repeated_bytes(docs).select("doc_id", kept.alias("text"))
-    rest = docs.drop("text", "n_chars")
-    return rest.join(left, "doc_id").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    rest = docs.drop("text", "n_chars").dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "own_id")
+    return left.join(rest, F.col("doc_id").eqNullSafe(F.col("own_id"))).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
