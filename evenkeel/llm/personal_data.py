@@ -169,10 +169,12 @@ def run_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    base = F.filter("personal", lambda s: s["kind"].isin(*main))
+    def of(*kinds):
+        return F.filter("personal", lambda s: s["kind"].isin(*kinds))
+
     return found.select(
         "doc_id",
-        *[F.size(F.filter("personal", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in main],
-        F.sha2(listed(base), 256).alias("base_sha256"),
+        *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in main],
+        F.sha2(listed(of(*main)), 256).alias("base_sha256"),
         listed(F.col("personal")).alias("spans"),
     )
