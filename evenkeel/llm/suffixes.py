@@ -27,7 +27,7 @@ from evenkeel.llm import blocks as bl
 from evenkeel.llm.hashing import BASE, BYTE_CODES, leftmost_minima, run_hashes, scramble
 
 PHRASE = 32
-STRETCH_BYTES = 1 << 20
+STRETCH_BYTES = 1 << 19
 SMALL = 1 << 14
 # Sampled suffixes per bucket, from which the splitters are taken.
 SAMPLED = 16

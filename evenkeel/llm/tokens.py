@@ -17,7 +17,7 @@ from itertools import islice
 from tokenizers import Tokenizer
 
 # Bounds the memory of the words looked up, at about 150 bytes each.
-KNOWN_WORDS = 1_500_000
+KNOWN_WORDS = 1_000_000
 GROUP_CHARS = 1 << 19
 SPACES = re.compile(r"\s ")
 BETWEEN = re.compile(r"(?<=\S)(?= )")
