@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from evenkeel.functions.text import clean_text
 
 # Order dates: exactly four-digit year, two-digit month and day.
-ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Return dates: day first, two-digit day and month, four- or two-digit year (20yy).
-DAY_FIRST_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}|[0-9]{2})$"
+DAY_FIRST_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}|[0-9]{2})\z"
 # Customer onboarding dates: day/month/year, one- or two-digit day and month.
-DAY_MONTH_YEAR_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+DAY_MONTH_YEAR_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
 
 def _ymd(year: Column, month: Column, day: Column) -> Column:

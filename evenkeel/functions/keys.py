@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CONTROL_RECORD_PATTERN = r"^([0-9]{2})-([0-9]{2})-([0-9]{4});([0-9]+)$"
+CONTROL_RECORD_PATTERN = r"^([0-9]{2})-([0-9]{2})-([0-9]{4});([0-9]+)\z"
 
 
 def is_control_record(col: Column | str) -> Column:

@@ -50,10 +50,9 @@ def fits_broadcast(
 ) -> bool:
     """True when ``df`` has at most ``max_rows`` rows and about ``max_bytes`` bytes.
 
-    Reads no more than ``max_rows + 1`` rows, so the proof itself is bounded.
+    Counted by a distributed aggregate: no rows are gathered.
     """
-    head = df.limit(max_rows + 1)
-    row = head.select(row_bytes(head).alias("b")).agg(
+    row = df.select(row_bytes(df).alias("b")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("b").alias("bytes")
     ).first()
     return row["n"] <= max_rows and (row["bytes"] or 0) <= max_bytes

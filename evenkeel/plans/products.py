@@ -24,7 +24,7 @@ from evenkeel.sources.landing import PRODUCT_ATTRIBUTES, read_landing
 
 log = logging.getLogger(__name__)
 
-CODE_PATTERN = r"^[A-Z]{3}-[A-Z]{2}-[0-9]{8}$"
+CODE_PATTERN = r"^[A-Z]{3}-[A-Z]{2}-[0-9]{8}\z"
 
 # DuckDB form of is_control_record().
 CONTROL_SQL = "regexp_full_match(product_id, '[0-9]{2}-[0-9]{2}-[0-9]{4};[0-9]+')"

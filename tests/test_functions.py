@@ -95,3 +95,38 @@ def test_control_records(spark):
         (False, None, None),
         (False, None, None),
     ]
+
+
+def test_a_final_line_break_is_no_match(spark):
+    from evenkeel.functions.dates import iso_day
+    from evenkeel.functions.keys import is_control_record
+
+    rows = [("2024-01-01\n", "01-01-2024;5\n"), ("2024-01-01", "01-01-2024;5")]
+    df = spark.createDataFrame(rows, "d string, k string")
+    found = df.select(iso_day("d").isNotNull(), is_control_record("k")).collect()
+    assert [tuple(r) for r in found] == [(False, False), (True, True)]
+
+
+def test_two_spellings_of_a_date_are_two_customers(spark):
+    from evenkeel.plans.customers import CUSTOMER_COLUMNS, load_customers
+
+    # Made-up rows.
+    rows = [["C1" if c == "customer_id" else d if c == "onboard_date" else None for c in CUSTOMER_COLUMNS] for d in ("1/2/2024", "01/02/2024", "1/2/2024 ")]
+    loaded, _ = load_customers(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in CUSTOMER_COLUMNS)))
+    assert loaded.count() == 2
+
+
+def test_a_skewed_key_below_the_share_is_still_hot(spark):
+    from evenkeel.operators.adaptive import profile_key
+
+    rows = [(i,) for i in range(2000)] + [(-1,)] * 9
+    found = profile_key(spark.createDataFrame(rows, "k long"), "k")
+    assert found.skewed and found.hot_keys == (-1,)
+
+
+def test_streams_read_a_folder_of_part_files(spark, small_dir, tmp_path):
+    from evenkeel.plans.streams import STREAM_KEY_TOTALS_SQL, run_streaming_key_totals
+    from tests.oracle import assert_same
+
+    spark.read.parquet(f"{small_dir}/order_rows.parquet").repartition(3).write.parquet(f"{tmp_path}/order_rows.parquet")
+    assert_same(run_streaming_key_totals(spark, str(tmp_path)), STREAM_KEY_TOTALS_SQL, small_dir)
