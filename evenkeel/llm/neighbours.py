@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.llm.storage import stored
 
-SAMPLE = 12_000
+SAMPLE = 8_000
 PART_ROWS = 4_000
 MOST_PARTS = 256
 LINKS = 10
@@ -27,8 +27,9 @@ CELL_ROWS = 50_000
 def neighbour_graph(vectors: np.ndarray, links: int = LINKS) -> np.ndarray:
     """The ``links`` nearest others of each vector, by direction."""
     out = []
-    for at in range(0, len(vectors), 1024):
-        near = vectors[at : at + 1024] @ vectors.T
+    vectors = vectors.astype(np.float32)
+    for at in range(0, len(vectors), 128):
+        near = vectors[at : at + 128] @ vectors.T
         near[np.arange(len(near)), np.arange(at, at + len(near))] = -np.inf
         out.append(np.argpartition(-near, min(links, len(vectors) - 1) - 1, axis=1)[:, :links])
     return np.concatenate(out)
@@ -105,7 +106,7 @@ def learned_router(vectors: DataFrame, rows: int, part_rows: int = PART_ROWS, sa
     """Fit a router on at most about ``sample`` vectors, chosen by a hash of vec_id."""
     n = max(1, min(MOST_PARTS, round(rows / part_rows)))
     drawn = vectors.where(F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(1_000_003)) < min(1.0, sample / rows) * 1_000_003)
-    found = np.stack((drawn if n > 1 else vectors.limit(1)).orderBy("vec_id").toPandas()["embedding"].to_numpy()).astype(float)
+    found = _matrix((drawn if n > 1 else vectors.limit(1)).orderBy("vec_id").toArrow())
     found = _directions(found)
     n = min(n, max(1, len(found) // 20))
     parts = balanced_parts(neighbour_graph(found), n) if n > 1 else np.zeros(len(found), int)
