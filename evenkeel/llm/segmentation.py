@@ -3,16 +3,17 @@
 A text's pieces form a lattice. Forward filtering sums the weight of all ways to each place,
 backward sampling then draws one segmentation in proportion to its weight. Draws are seeded by the
 row's key, so a retried task or another run gives the same pieces. No piece holds a space after
-another character, so each word, with the spaces before it, is a lattice of its own.
+another character, so each word, with the spaces before it, is a lattice of its own. The lattices of
+all distinct words of some texts are worked on at once, place by place.
 """
 
 from __future__ import annotations
 
 import re
 from array import array
-from bisect import bisect_right
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,77 @@ from pyspark.sql import functions as F
 from evenkeel.llm.tokens import vocabulary_path
 
 WORD = re.compile(r" +[^ ]*")
+WORD_START = re.compile(r"(?<=[^ ]) ")
 MARK = "▁"
-# Bounds the memory of the lattices kept, at about 1 kB each.
-KNOWN_WORDS = 150_000
+# Characters worked on at once; longer texts are cut between words. Bounds the arrays in use.
+GROUP_CHARS = 1 << 21
 SHARPNESS = 2.0
+CODE_BITS = 21
+STRIDE = np.uint64(0x9E3779B97F4A7C15)
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Well-spread 32-bit numbers from 64-bit counters (the finaliser of splitmix64)."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return ((x ^ (x >> np.uint64(31))) >> np.uint64(32)).astype(np.int64)
+
+
+class Lattices:
+    """The ways through each of ``words``, which come longest first.
+
+    Places are numbered by their distance from the word's start, then by word. The ways that end in a
+    place lie side by side, the longest last; ``before`` sums the shares of all ways before each, in
+    whole numbers so that sums are exact.
+    """
+
+    def __init__(self, words: list[str], model: Segmenter):
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        counts = np.searchsorted(-sizes, -np.arange(sizes[0] + 2), "right")
+        self.offsets = np.concatenate([[0], np.cumsum(counts)])
+        self.depth = np.repeat(np.arange(len(counts)), counts)
+        word = np.arange(len(self.depth)) - self.offsets[self.depth]
+        following = np.where(word < counts[self.depth + 1], self.offsets[self.depth + 1] + word, -1)
+        self.ends = self.offsets[sizes] + np.arange(len(words))
+        codes = np.zeros(len(self.depth), np.int64)
+        nth = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        codes[self.offsets[nth + 1] + np.repeat(np.arange(len(words)), sizes)] = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+
+        starts, stops, ids = model.matches(codes, following)
+        order = np.argsort(stops, kind="stable")
+        self.starts, self.ids, stops = starts[order], ids[order], stops[order]
+        first = np.searchsorted(stops, np.arange(len(self.depth) + 1))
+        shares = self._filter(stops, first, counts, model.weights[np.minimum(self.ids, len(model.weights) - 1)])
+        self.before = np.concatenate([[0], np.cumsum((shares * 2**31).astype(np.int64))])
+        self.below, self.whole, self.longest = self.before[first[:-1]], np.diff(self.before[first]), first[1:] - 1
+
+    def _filter(self, stops: np.ndarray, first: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The share of each way in the weight of all ways to where it ends.
+
+        Weights are kept as fractions and powers of two, as those of long words leave a float's range.
+        """
+        shares = np.empty(len(stops))
+        fractions, powers = np.ones(len(self.depth)), np.zeros(len(self.depth), np.int32)
+        for depth in range(1, len(counts) - 1):
+            here, last = self.offsets[depth], self.offsets[depth - 1]
+            ways = slice(first[here], first[here + counts[depth]])
+            start, word = self.starts[ways], stops[ways] - here
+            found = np.ldexp(fractions[start] * weights[ways], powers[start] - powers[last + word])
+            total = np.bincount(word, found, counts[depth])
+            shares[ways] = found / total[word]
+            places = slice(here, here + counts[depth])
+            fractions[places], more = np.frexp(total)
+            powers[places] = powers[last : last + counts[depth]] + more
+        return shares
+
+    def chosen(self, places: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The way into each place within whose share the target falls. Mostly that is the longest."""
+        way = self.longest[places]
+        wrong = np.flatnonzero(self.before[way] > targets)
+        while len(wrong):
+            way[wrong] -= 1
+            wrong = wrong[self.before[way[wrong]] > targets[wrong]]
+        return way
 
 
 class Segmenter:
@@ -34,78 +102,119 @@ class Segmenter:
 
     def __init__(self, path: str, sharpness: float):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self.bytes, self.pieces, self.texts = {}, {}, {}
-        for i in range(model.vocab_size()):
+        size = model.vocab_size()
+        self.bytes, self.pieces, self.texts = np.zeros(256, np.int64), {}, {}
+        # The last weight is that of characters without a piece, which are spelt in bytes.
+        self.weights = np.full(size + 1, (3.0 + size) ** -sharpness)
+        for i in range(size):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
                 self.bytes[int(piece[1:-1], 16)] = i
                 self.texts[i] = bytes([int(piece[1:-1], 16)])
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 text = piece.replace(MARK, " ")
-                self.pieces[text] = (i, (3.0 - model.get_score(i)) ** -sharpness)
+                self.pieces[text] = i
+                self.weights[i] = (3.0 - model.get_score(i)) ** -sharpness
                 self.texts[i] = text.encode()
-        self.longest = max(map(len, self.pieces))
-        self.rare = (3.0 + len(self.pieces)) ** -sharpness
-        self.known: dict[str, list] = {}
-
-    def lattice(self, word: str) -> list:
-        """For each place, the ways to reach it: cumulative shares, where they start and their ids."""
-        total, out = [1.0], [None]
-        for end in range(1, len(word) + 1):
-            shares, starts, ids, whole = [], [], [], 0.0
-            for start in range(max(0, end - self.longest), end):
-                found = self.pieces.get(word[start:end])
-                if found:
-                    whole += total[start] * found[1]
-                    shares.append(whole)
-                    starts.append(start)
-                    ids.append(found[0])
-            if word[end - 1] not in self.pieces:  # a character without a piece is spelt in bytes
-                whole += total[end - 1] * self.rare
-                shares.append(whole)
-                starts.append(end - 1)
-                ids.append([self.bytes[b] for b in reversed(word[end - 1].encode())])
-            # Only ratios matter: sums are scaled to keep long words in range.
-            total.append(whole)
-            if whole < 1e-200:
-                total = [t * 1e200 for t in total]
-            out.append(([s / whole for s in shares], starts, ids))
-        return out
-
-    def sample(self, text: str, seed: int) -> bytes:
-        """The ids of one drawn segmentation, little-endian unsigned 32-bit."""
-        words = WORD.findall(" " + text) if text else []
-        draws = np.random.default_rng(seed).random(len(words)).tolist()
-        known, backwards = self.known, []
-        for word, u in zip(reversed(words), draws, strict=True):
-            ways = known.get(word)
-            if ways is None:
-                ways = self.lattice(word)
-                if len(word) < 64:
-                    known[word] = ways
-            at, steps = len(word), 0
-            while at:
-                shares, starts, ids = ways[at]
-                if len(shares) > 1:
-                    i = min(bisect_right(shares, u), len(shares) - 1)
-                    low = shares[i - 1] if i else 0.0
-                    # What is left of the draw within the chosen share decides the next choice.
-                    u = (u - low) / (shares[i] - low)
-                    steps += 1
-                    if steps % 6 == 0:
-                        u = (u + float(int(u * 2**20) * 0x9E3779B97F4A7C15 % 2**53) / 2**53) % 1.0
-                else:
-                    i = 0
-                one = ids[i]
-                if type(one) is int:
-                    backwards.append(one)
-                else:
-                    backwards += one
-                at = starts[i]
-        if len(known) > KNOWN_WORDS:
-            self.known = dict(islice(known.items(), KNOWN_WORDS // 2))
-        backwards.reverse()
-        return array("I", backwards).tobytes()
+        self._build_trie()
+
+    def _build_trie(self) -> None:
+        steps, found = {}, {}
+        for text, i in self.pieces.items():
+            node = 0
+            for char in text:
+                node = steps.setdefault(node << CODE_BITS | ord(char), len(steps) + 1)
+            found[node] = i
+        self.piece_at = np.full(len(steps) + 1, -1)
+        self.piece_at[list(found)] = list(found.values())
+        # The last step matches nothing and keeps searches in range.
+        self.steps = np.array([*sorted(steps), 2**62])
+        self.leads_to = np.array([*map(steps.get, sorted(steps)), 0])
+
+    def matches(self, codes: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where pieces start and stop, and their ids.
+
+        ``codes`` has the character before each place, ``following`` the next place or -1. A character
+        without a piece counts as one whose id is the vocabulary's size plus its code.
+        """
+        start = stop = np.arange(len(codes))
+        node, out = np.zeros(len(codes), np.int64), []
+        while len(start):
+            stop = following[stop]
+            inside = stop >= 0
+            start, stop, node = start[inside], stop[inside], node[inside]
+            step = node << CODE_BITS | codes[stop]
+            at = np.searchsorted(self.steps, step)
+            known = self.steps[at] == step
+            ids = np.where(known, self.piece_at[self.leads_to[at]], -1)
+            if not out:
+                ids = np.where(ids < 0, len(self.weights) - 1 + codes[stop], ids)
+            piece = ids >= 0
+            out.append((start[piece], stop[piece], ids[piece]))
+            start, stop, node = start[known], stop[known], self.leads_to[at[known]]
+        return tuple(map(np.concatenate, zip(*out, strict=True)))
+
+    def sample(self, texts: Iterable[str | None], seeds: Iterable[int]) -> list[bytes | None]:
+        """The ids of one drawn segmentation of each text, little-endian unsigned 32-bit."""
+        out = []
+        for group in self._groups(texts, seeds, out):
+            for (row, *_), ids in zip(group, self._draw(group), strict=True):
+                out[row].append(ids)
+        return [None if parts is None else b"".join(parts) for parts in out]
+
+    def _groups(self, texts: Iterable[str | None], seeds: Iterable[int], out: list) -> Iterator[list[tuple[int, int, int, str]]]:
+        """(row, seed, place in the text, part of the text) in groups of about ``GROUP_CHARS``."""
+        group, size = [], 0
+        for row, (text, seed) in enumerate(zip(texts, seeds, strict=True)):
+            out.append(None if text is None else [])
+            whole, at = " " + text if text else "", 0
+            while at < len(whole):
+                cut = WORD_START.search(whole, at + GROUP_CHARS)
+                end = cut.start() if cut else len(whole)
+                group.append((row, seed, at, whole[at:end]))
+                size, at = size + end - at, end
+                if size >= GROUP_CHARS:
+                    yield group
+                    group, size = [], 0
+        if group:
+            yield group
+
+    def _draw(self, group: list[tuple[int, int, int, str]]) -> list[bytes]:
+        split = [WORD.findall(part) for *_, part in group]
+        distinct = sorted(dict.fromkeys(chain.from_iterable(split)), key=len, reverse=True)
+        ways = Lattices(distinct, self)
+        number = {word: i for i, word in enumerate(distinct)}
+        place = ways.ends[np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.int64)]
+        stop = np.cumsum(ways.depth[place])
+        borders = np.cumsum([0, *(len(part) for *_, part in group)])
+        # A draw depends on the seed and the place in the text, not on what else is in the group.
+        own = np.array([seed for _, seed, _, _ in group], np.uint64)
+        own += STRIDE * (np.array([at for _, _, at, _ in group]) - borders[:-1]).astype(np.uint64)
+        key = np.repeat(own, [len(words) for words in split])
+
+        drawn = np.full(borders[-1], -1)
+        while len(place):
+            target = ways.below[place] + (mixed(key + STRIDE * stop.astype(np.uint64)) * ways.whole[place] >> 32)
+            way = ways.chosen(place, target)
+            start = ways.starts[way]
+            stop = stop - ways.depth[place] + ways.depth[start]
+            drawn[stop] = ways.ids[way]
+            more = ways.depth[start] > 0
+            place, stop, key = start[more], stop[more], key[more]
+
+        begins = np.flatnonzero(drawn >= 0)
+        ids, size = drawn[begins], len(self.weights) - 1
+        edges = np.searchsorted(begins, borders)
+        spelt = np.flatnonzero(ids >= size)
+        if len(spelt):
+            chars = [chr(code) for code in ids[spelt] - size]
+            lengths = np.ones(len(ids), np.int64)
+            lengths[spelt] = [len(char.encode()) for char in chars]
+            edges = np.concatenate([[0], np.cumsum(lengths)])[edges]
+            ids = np.repeat(ids, lengths)
+            ids[ids >= size] = self.bytes[np.frombuffer("".join(chars).encode(), np.uint8)]
+        ids = ids.astype("<u4")
+        return [ids[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
 
     def decode(self, ids: bytes) -> str:
         whole = b"".join(map(self.texts.__getitem__, array("I", ids)))
@@ -114,7 +223,7 @@ class Segmenter:
 
 @lru_cache(maxsize=2)
 def segmenter(path: str, sharpness: float = SHARPNESS) -> Segmenter:
-    """The segmenter of this Python worker, which keeps its lattices from task to task."""
+    """The segmenter of this Python worker, which keeps its pieces from task to task."""
     return Segmenter(path, sharpness)
 
 
@@ -126,8 +235,7 @@ def sample_segmentations(docs: DataFrame, model: str, seed: int = 0, sharpness:
     """
 
     def each(keys: pa.Array, texts: pa.Array) -> pa.Array:
-        own = segmenter(model, sharpness)
-        return pa.array([None if t is None else own.sample(t, k) for k, t in zip(keys.to_pylist(), texts.to_pylist(), strict=True)], pa.binary())
+        return pa.array(segmenter(model, sharpness).sample(texts.to_pylist(), keys.to_pylist()), pa.binary())
 
     key = F.xxhash64(F.lit(seed), "doc_id").bitwiseAND(F.lit(2**63 - 1))
     return docs.withColumn("ids", F.arrow_udf(each, "binary")(key, "text"))

@@ -67,8 +67,9 @@ def test_segmentations_are_drawn_by_weight():
         ends = [i + 1 for i, c in enumerate(cuts) if c] + [len(word)]
         pieces = [word[a:b] for a, b in zip([0, *ends], ends, strict=False)]
         if all(p in own.pieces for p in pieces):
-            weights[tuple(own.pieces[p][0] for p in pieces)] = np.prod([own.pieces[p][1] for p in pieces])
-    drawn = Counter(tuple(array("I", own.sample("these", seed))) for seed in range(20_000))
+            ids = tuple(own.pieces[p] for p in pieces)
+            weights[ids] = np.prod(own.weights[list(ids)])
+    drawn = Counter(tuple(array("I", ids)) for ids in own.sample(["these"] * 20_000, range(20_000)))
     total = sum(weights.values())
     assert set(drawn) <= set(weights)
     assert all(abs(drawn[w] / 20_000 - p / total) < 0.02 for w, p in weights.items())
