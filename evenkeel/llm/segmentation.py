@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -41,22 +42,25 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 class Lattices:
-    """The ways through each of ``words``, which come longest first.
+    """The ways through each of ``words``; ``ends`` has their last places.
 
-    Places are numbered by their distance from the word's start, then by word. The ways that end in a
+    Places are numbered by their distance from the word's start, then by word, longest first. The ways that end in a
     place lie side by side, the longest last; ``before`` sums the shares of all ways before each, in
     whole numbers so that sums are exact.
     """
 
     def __init__(self, words: list[str], model: Segmenter):
+        by_size = np.argsort([-len(word) for word in words], kind="stable")
+        words = [words[i] for i in by_size.tolist()]
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         counts = np.searchsorted(-sizes, -np.arange(sizes[0] + 2), "right")
-        self.offsets = np.concatenate([[0], np.cumsum(counts)])
-        self.depth = np.repeat(np.arange(len(counts)), counts)
-        word = np.arange(len(self.depth)) - self.offsets[self.depth]
-        following = np.where(word < counts[self.depth + 1], self.offsets[self.depth + 1] + word, -1)
-        self.ends = self.offsets[sizes] + np.arange(len(words))
-        codes = np.zeros(len(self.depth), np.int64)
+        self.offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+        self.depth = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+        word = np.arange(len(self.depth), dtype=np.int32) - self.offsets[self.depth]
+        following = np.where(word < counts[self.depth + 1], self.offsets[self.depth + 1] + word, np.int32(-1))
+        self.ends = np.empty(len(words), np.int32)
+        self.ends[by_size] = self.offsets[sizes] + np.arange(len(words))
+        codes = np.zeros(len(self.depth), np.int32)
         nth = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         codes[self.offsets[nth + 1] + np.repeat(np.arange(len(words)), sizes)] = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
 
@@ -125,11 +129,10 @@ class Segmenter:
             for char in text:
                 node = steps.setdefault(node << CODE_BITS | ord(char), len(steps) + 1)
             found[node] = i
-        self.piece_at = np.full(len(steps) + 1, -1)
-        self.piece_at[list(found)] = list(found.values())
         # The last step matches nothing and keeps searches in range.
         self.steps = np.array([*sorted(steps), 2**62])
         self.leads_to = np.array([*map(steps.get, sorted(steps)), 0])
+        self.piece_at = np.array([found.get(node, -1) for node in self.leads_to.tolist()], np.int32)
 
     def matches(self, codes: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where pieces start and stop, and their ids.
@@ -137,7 +140,7 @@ class Segmenter:
         ``codes`` has the character before each place, ``following`` the next place or -1. A character
         without a piece counts as one whose id is the vocabulary's size plus its code.
         """
-        start = stop = np.arange(len(codes))
+        start = stop = np.arange(len(codes), dtype=np.int32)
         node, out = np.zeros(len(codes), np.int64), []
         while len(start):
             stop = following[stop]
@@ -146,7 +149,7 @@ class Segmenter:
             step = node << CODE_BITS | codes[stop]
             at = np.searchsorted(self.steps, step)
             known = self.steps[at] == step
-            ids = np.where(known, self.piece_at[self.leads_to[at]], -1)
+            ids = np.where(known, self.piece_at[at], np.int32(-1))
             if not out:
                 ids = np.where(ids < 0, len(self.weights) - 1 + codes[stop], ids)
             piece = ids >= 0
@@ -180,19 +183,20 @@ class Segmenter:
             yield group
 
     def _draw(self, group: list[tuple[int, int, int, str]]) -> list[bytes]:
-        split = [WORD.findall(part) for *_, part in group]
-        distinct = sorted(dict.fromkeys(chain.from_iterable(split)), key=len, reverse=True)
-        ways = Lattices(distinct, self)
-        number = {word: i for i, word in enumerate(distinct)}
-        place = ways.ends[np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.int64)]
-        stop = np.cumsum(ways.depth[place])
+        numbers, words, counts = defaultdict(count().__next__), [], []
+        for *_, part in group:
+            words.append(np.fromiter(map(numbers.__getitem__, WORD.findall(part)), np.int32))
+            counts.append(len(words[-1]))
+        ways = Lattices(list(numbers), self)
+        place = ways.ends[np.concatenate(words)]
+        stop = np.cumsum(ways.depth[place], dtype=np.int64)
         borders = np.cumsum([0, *(len(part) for *_, part in group)])
         # A draw depends on the seed and the place in the text, not on what else is in the group.
         own = np.array([seed for _, seed, _, _ in group], np.uint64)
         own += STRIDE * (np.array([at for _, _, at, _ in group]) - borders[:-1]).astype(np.uint64)
-        key = np.repeat(own, [len(words) for words in split])
+        key = np.repeat(own, counts)
 
-        drawn = np.full(borders[-1], -1)
+        drawn = np.full(borders[-1], -1, np.int32)
         while len(place):
             target = ways.below[place] + (mixed(key + STRIDE * stop.astype(np.uint64)) * ways.whole[place] >> 32)
             way = ways.chosen(place, target)
@@ -238,7 +242,8 @@ def sample_segmentations(docs: DataFrame, model: str, seed: int = 0, sharpness:
         return pa.array(segmenter(model, sharpness).sample(texts.to_pylist(), keys.to_pylist()), pa.binary())
 
     key = F.xxhash64(F.lit(seed), "doc_id").bitwiseAND(F.lit(2**63 - 1))
-    return docs.withColumn("ids", F.arrow_udf(each, "binary")(key, "text"))
+    # Spark repeats a deterministic function in every expression that uses its column; this one costs too much.
+    return docs.withColumn("ids", F.arrow_udf(each, "binary").asNondeterministic()(key, "text"))
 
 
 def decode_segmentations(rows: DataFrame, model: str) -> DataFrame:
