@@ -19,7 +19,7 @@ from evenkeel.operators.layout import frequency_buckets, greedy_frequency_groups
 from evenkeel.operators.ordering import with_global_rank, with_prefix_sum
 from evenkeel.operators.profile import detect_hot_keys, skew_profile
 from evenkeel.operators.salting import adaptive_salt_counts, apply_adaptive_salt, salt_hot_keys, split_by_key_set
-from evenkeel.operators.windows import WindowSpec, plain_window, sliced_window
+from evenkeel.operators.windows import WindowSpec, plain_window, slice_balance, sliced_window
 
 
 def same(a, b):
@@ -152,10 +152,17 @@ WINDOW_SPECS = [
 def test_sliced_window_equals_plain(spark, measures, slices):
     df = measures.withColumn("o", F.when(F.col("id") % 29 == 0, None).otherwise(F.col("o")))
     plain = plain_window(df, ["k"], "o", WINDOW_SPECS)
-    sliced = sliced_window(df, ["k"], "o", WINDOW_SPECS, ["SKEWED_KEY", None, "all_null"], slices)
+    sliced = sliced_window(df, ["k"], "o", WINDOW_SPECS, slices)
     same(plain, sliced)
 
 
+def test_a_hot_key_gets_as_many_slices_as_it_needs(spark):
+    df = spark.range(40_000).selectExpr("IF(id % 10 = 0, id % 70, -1) AS k", "id AS o", "id % 97 AS x")
+    row = slice_balance(df, "k", "o", 400).filter("k = -1").first()
+    assert row["rows"] == 36_000 and row["slices_used"] > 300 and row["largest_slice_rows"] <= 2 * 100
+    same(plain_window(df, ["k"], "o", WINDOW_SPECS), sliced_window(df, ["k"], "o", WINDOW_SPECS, 400))
+
+
 def test_plain_window_matches_spark_defaults(spark, measures):
     w = Window.partitionBy("k").orderBy("o")
     want = measures.select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.operators.joins import salted_join
 from evenkeel.operators.layout import frequency_buckets, lay_out_by_bucket
-from evenkeel.operators.windows import WindowSpec, sliced_window
+from evenkeel.operators.windows import WindowSpec, slice_balance, sliced_window
 from evenkeel.plans import aggregates, batches, customers, enrich, keys, layout, products, returns, rollup, skew
 from evenkeel.plans.common import salted_order_rollup
 from evenkeel.sources.landing import read_landing, read_order_rows
@@ -83,14 +83,10 @@ def test_salted_join_spreads_the_hot_key(spark, small_dir):
 
 def test_sliced_window_balances_the_hot_key(spark, small_dir):
     rows = read_order_rows(spark, small_dir).select("order_id", "partition_key", "amount")
-    out = sliced_window(rows, ["partition_key"], "order_id", [WindowSpec("rank", "r")], ["pk_00001"], 8)
+    out = sliced_window(rows, ["partition_key"], "order_id", [WindowSpec("rank", "r")], 80)
     assert out.count() == rows.count()
-    hot = rows.filter(F.col("partition_key") == "pk_00001")
-    n = hot.count()
-    cuts = sorted(set(hot.approxQuantile("order_id", [i / 8 for i in range(1, 8)], 0.001)))
-    sizes = [hot.filter((F.col("order_id") >= lo) & (F.col("order_id") < hi)).count()
-             for lo, hi in zip([float("-inf")] + cuts, cuts + [float("inf")])]
-    assert max(sizes) < 2 * n / len(sizes)
+    hot = slice_balance(rows, "partition_key", "order_id", 80).filter("partition_key = 'pk_00001'").first()
+    assert hot["slices_used"] > 4 and hot["largest_slice_rows"] < 2 * rows.count() / 80
 
 
 def test_frequency_buckets_land_in_their_partitions(spark, small_dir):
