@@ -23,9 +23,10 @@ def repartition_by_key(df: DataFrame, key: str, partitions: int = 4) -> DataFram
     return df.repartition(partitions, key)
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Estimated total size of ``df``, from one aggregation over its rows."""
-    return int(df.select(row_bytes(df).alias("b")).agg(F.sum("b")).first()[0] or 0)
+def stored_bytes(df: DataFrame) -> int:
+    """Size of the files that hold the rows of ``df``, a table as read from files."""
+    files = df.select("_metadata.file_path", "_metadata.file_size").distinct()
+    return int(files.agg(F.sum("file_size")).first()[0] or 0)
 
 
 def partition_profile(df: DataFrame) -> DataFrame:
@@ -137,8 +138,8 @@ def compaction_partitions(total_bytes: int, target_mb: int = 128) -> int:
 
 
 def compact(df: DataFrame, path: str, target_mb: int = 128, max_records_per_file: int = 0) -> DataFrame:
-    """Rewrite ``df`` as Parquet in a file count set by its measured size."""
-    n = compaction_partitions(estimated_bytes(df), target_mb)
+    """Rewrite ``df``, a table as read from files, in a file count set by its stored size."""
+    n = compaction_partitions(stored_bytes(df), target_mb)
     writer = df.repartition(n).write.mode("errorifexists")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)

@@ -45,6 +45,11 @@ def row_bytes(df: DataFrame) -> Column:
     return sum(parts[1:], parts[0]).cast("bigint")
 
 
+def parts_for(rows: int, minimum: int, rows_per_part: int = 1_000_000) -> int:
+    """Partitions, buckets or salts that hold about ``rows_per_part`` rows each, at least ``minimum``."""
+    return max(minimum, -(-rows // rows_per_part))
+
+
 def fits_broadcast(
     df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT
 ) -> bool:

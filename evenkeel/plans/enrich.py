@@ -21,6 +21,7 @@ from evenkeel.operators.joins import (
     size_routed_join,
 )
 from evenkeel.operators.profile import detect_hot_keys, key_counts
+from evenkeel.operators.sizing import parts_for
 from evenkeel.plans.products import PRODUCT_DIMENSION_SQL, product_dimension
 from evenkeel.session import new_run_dir
 from evenkeel.sources.landing import read_landing, read_order_rows
@@ -67,10 +68,11 @@ SELECT o.order_id, o.partition_key, o.amount, k.value
 FROM order_rows o JOIN key_lookup k ON o.partition_key = k.key AND k.active"""
 
 
-def run_copartitioned_join(spark: SparkSession, tables_dir: str, partitions: int = 16) -> DataFrame:
+def run_copartitioned_join(spark: SparkSession, tables_dir: str, rows_per_part: int = 1_000_000) -> DataFrame:
     """Order lines joined to raw customer rows after hashing both sides by customer id."""
     orders = read_order_rows(spark, tables_dir).select("order_id", "partition_key", "customer_id", "amount")
     customers = read_landing(spark, tables_dir, "retail_customers").select("customer_id", "city", "country")
+    partitions = parts_for(orders.count(), 16, rows_per_part)
     return copartitioned_join(orders, customers, "customer_id", partitions).select(*CUSTOMER_JOIN_COLUMNS)
 
 
@@ -79,12 +81,14 @@ SELECT o.order_id, o.partition_key, o.customer_id, o.amount, c.city, c.country
 FROM order_rows o JOIN retail_customers c ON o.customer_id = c.customer_id"""
 
 
-def run_salted_join(spark: SparkSession, tables_dir: str, salts: int = 8) -> DataFrame:
+def run_salted_join(spark: SparkSession, tables_dir: str, rows_per_part: int = 1_000_000) -> DataFrame:
     """Order lines joined to customers, hot customers (1% of lines or more) salted."""
     orders = read_order_rows(spark, tables_dir)
     customers = read_landing(spark, tables_dir, "retail_customers").select("customer_id", "city", "country")
     hot = detect_hot_keys(orders, "customer_id", 0.01)
-    log.info("salted join: hot customers %s", hot)
+    heaviest = key_counts(orders.filter("customer_id IS NOT NULL"), "customer_id", "n").agg(F.max("n")).first()[0] or 0
+    salts = parts_for(heaviest, 8, rows_per_part)
+    log.info("salted join: hot customers %s over %d salts", hot, salts)
     narrow = orders.select("order_id", "partition_key", "customer_id", "amount")
     joined = salted_join(narrow, customers, "customer_id", hot, salts)
     return joined.select(*CUSTOMER_JOIN_COLUMNS)
@@ -112,13 +116,14 @@ SELECT r.return_order_line_id, r.sales_order_id, r.product_id AS return_product_
 FROM return_lines r JOIN order_rows o ON r.sales_order_id = o.order_id"""
 
 
-def run_bucketed_join(spark: SparkSession, tables_dir: str, buckets: int = 16) -> DataFrame:
+def run_bucketed_join(spark: SparkSession, tables_dir: str, rows_per_part: int = 1_000_000) -> DataFrame:
     """Order and return lines stored bucketed by order id, then joined without an exchange."""
     out = new_run_dir(spark, "bucketed_join")
     orders = read_order_rows(spark, tables_dir).select("order_id", "partition_key", "amount")
     returns = read_landing(spark, tables_dir, "return_lines").select(
         "sales_order_id", "return_order_line_id", "quantity"
     )
+    buckets = parts_for(orders.count(), 16, rows_per_part)
     joined = bucketed_join(orders, returns, "order_id", "sales_order_id", buckets, out)
     return joined.select("order_id", "partition_key", "amount", "return_order_line_id", "quantity")
 

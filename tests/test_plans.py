@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from evenkeel.operators.joins import salted_join
-from evenkeel.operators.layout import frequency_buckets, lay_out_by_bucket
+from evenkeel.operators.layout import compact, compaction_partitions, frequency_buckets, lay_out_by_bucket, stored_bytes
+from evenkeel.operators.sizing import parts_for
 from evenkeel.operators.windows import WindowSpec, slice_balance, sliced_window
 from evenkeel.plans import aggregates, batches, customers, enrich, keys, layout, products, returns, rollup, skew
 from evenkeel.plans.common import salted_order_rollup
@@ -109,3 +110,26 @@ def test_hot_key_slice_balance_report(spark, mid_dir):
         assert 1 <= r.slices_used <= 10
         assert r.smallest_slice_rows <= r.largest_slice_rows
         assert r.imbalance < 2.0
+
+
+def test_compaction_follows_the_stored_size(spark, small_dir, tmp_path):
+    rows = read_order_rows(spark, small_dir)
+    rows.union(rows).union(rows).repartition(3).write.option("compression", "none").parquet(f"{tmp_path}/order_rows.parquet")
+    table = read_order_rows(spark, str(tmp_path))
+    size = sum(f.stat().st_size for f in (tmp_path / "order_rows.parquet").glob("*.parquet"))
+    assert stored_bytes(table) == size
+    assert max(1, size >> 20) == compaction_partitions(size, 1)
+    compact(table, f"{tmp_path}/out", 1)
+    assert len(list((tmp_path / "out").glob("*.parquet"))) == max(1, size >> 20)
+
+
+def test_joins_are_sized_by_their_rows(spark, small_dir):
+    assert parts_for(10, 8) == 8 and parts_for(20_000_001, 8) == 21
+    want = enrich.run_salted_join(spark, small_dir)
+    got = enrich.run_salted_join(spark, small_dir, rows_per_part=20)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_the_roll_up_with_ids_leaves_nothing_cached(spark, small_dir):
+    spark.catalog.clearCache()
+    assert not rollup.run_order_summary_with_ids(spark, small_dir).storageLevel.useMemory
