@@ -133,3 +133,8 @@ def test_joins_are_sized_by_their_rows(spark, small_dir):
 def test_the_roll_up_with_ids_leaves_nothing_cached(spark, small_dir):
     spark.catalog.clearCache()
     assert not rollup.run_order_summary_with_ids(spark, small_dir).storageLevel.useMemory
+
+
+def test_the_bounded_summary_sorts_nothing(spark, small_dir):
+    plan = plan_of(aggregates.run_bounded_group_summary(spark, small_dir))
+    assert "HashAggregate" in plan and "Sort" not in plan
