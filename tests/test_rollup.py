@@ -9,6 +9,7 @@ from evenkeel.plans.rollup import (
     run_order_summary_partitioned_load,
     run_order_summary_with_ids,
     run_salted_order_summary,
+    write_partitioned_summary,
 )
 from evenkeel.sources.landing import read_order_rows
 from tests.oracle import assert_same
@@ -40,3 +41,10 @@ def test_summary_with_ids(spark, odd_dir):
     df = run_order_summary_with_ids(spark, odd_dir)
     assert_same(df, ORDER_SUMMARY_WITH_IDS_SQL, odd_dir)
     assert df.filter(F.size("order_list") != F.col("order_count")).isEmpty()
+
+
+def test_partitioned_load_keeps_empty_and_null_keys_apart(spark, small_dir, tmp_path):
+    rows = read_order_rows(spark, small_dir).limit(3)
+    odd = rows.withColumn("partition_key", F.lit("")).union(rows.withColumn("partition_key", F.lit(None).cast("string")))
+    table, _ = write_partitioned_summary(odd, str(tmp_path))
+    assert {r[0] for r in table.select("partition_key").collect()} == {"", None}
