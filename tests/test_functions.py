@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import functions as F
 
 from evenkeel.functions.dates import day_first_date, day_month_year_date, iso_day
 from evenkeel.functions.keys import control_claimed_count, control_extract_date, is_control_record
