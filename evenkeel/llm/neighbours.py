@@ -3,18 +3,24 @@
 A sample of the vectors is joined to its nearest neighbours; this graph is cut in parts of equal
 size with few links between them. A small classifier learns the parts. It then gives every vector
 its partition and sends a query to its most probable ones, whose vectors are compared exactly.
+How many these are follows from the exact neighbours of some queries that it didn't learn from.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evenkeel.llm.storage import stored
 
+log = logging.getLogger(__name__)
+
 SAMPLE = 8_000
 PART_ROWS = 4_000
 MOST_PARTS = 256
@@ -22,6 +28,10 @@ LINKS = 10
 HIDDEN = 64
 # Rows of one partition, and queries sent to it, that one task compares.
 CELL_ROWS = 50_000
+# Queries whose exact neighbours tell how many partitions to search; with fewer than FEW, all are.
+TRIALS = 500
+FEW = 30
+HASHES = 1_000_003
 
 
 def neighbour_graph(vectors: np.ndarray, links: int = LINKS) -> np.ndarray:
@@ -102,10 +112,15 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(1, keepdims=True))
 
 
+def _learnt_from(rows: int, sample: int = SAMPLE) -> Column:
+    """Whether a router of ``rows`` vectors learns from this one, by a hash of vec_id; a tenth is always left."""
+    return F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(HASHES)) < min(0.9, sample / rows) * HASHES
+
+
 def learned_router(vectors: DataFrame, rows: int, part_rows: int = PART_ROWS, sample: int = SAMPLE) -> Router:
     """Fit a router on at most about ``sample`` vectors, chosen by a hash of vec_id."""
     n = max(1, min(MOST_PARTS, round(rows / part_rows)))
-    drawn = vectors.where(F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(1_000_003)) < min(1.0, sample / rows) * 1_000_003)
+    drawn = vectors.where(_learnt_from(rows, sample))
     found = _matrix((drawn if n > 1 else vectors.limit(1)).orderBy("vec_id").toArrow())
     found = _directions(found)
     n = min(n, max(1, len(found) // 20))
@@ -137,6 +152,44 @@ def _nearest(k: int):
     return nearest
 
 
+def recall_by_probes(router: Router, rows: DataFrame, trials: pa.Table, k: int) -> np.ndarray:
+    """Per query of ``trials`` and number of partitions searched, the share of its ``k`` nearest found.
+
+    ``rows`` has each vector's ``part``; all are compared with the queries, in one pass.
+    """
+    nearest = _nearest(k)
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = nearest((), trials, pa.Table.from_batches([batch]))
+            ids = batch["vec_id"].to_numpy()
+            order = np.argsort(ids)
+            at = order[np.searchsorted(ids, found["vec_id"].to_numpy(), sorter=order)]
+            yield from found.append_column("part", batch["part"].take(pa.array(at))).to_batches()
+
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = rows.mapInArrow(each, "query_id long, vec_id long, score double, part int")
+    found = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "part").toArrow()
+    n = len(router.weights[3])
+    place = np.argsort(router.likeliest(_matrix(trials), n), axis=1)
+    ids = trials["vec_id"].to_numpy()
+    order = np.argsort(ids)
+    query = order[np.searchsorted(ids, found["query_id"].to_numpy(), sorter=order)]
+    hits = np.zeros((len(trials), n))
+    np.add.at(hits, (query, place[query, found["part"].to_numpy()]), 1)
+    hits = hits[hits.any(1)]
+    return hits.cumsum(1) / hits.sum(1, keepdims=True)
+
+
+def enough_probes(found: np.ndarray, recall: float) -> int:
+    """The fewest partitions whose mean recall is at least ``recall``, less two standard errors."""
+    if len(found) < FEW:
+        return found.shape[1]
+    sure = found.mean(0) - 2 * found.std(0) / len(found) ** 0.5
+    sure[-1] = 1
+    return int((sure >= recall).argmax()) + 1
+
+
 def _matrix(rows: pa.Table) -> np.ndarray:
     flat = rows["embedding"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
     return flat.reshape(len(rows), -1).astype(np.float64)
@@ -153,12 +206,13 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return own.where(F.size("embedding") == (usual["size"] if usual else 0))
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int = 5, part_rows: int = PART_ROWS) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.9, part_rows: int = PART_ROWS) -> DataFrame:
     """The ``k`` vectors with the largest inner product to each query, among those its partitions hold.
 
     Both tables have ``vec_id`` (long) and ``embedding``; other columns are ignored. Vectors that
     are null, zero, of unusual length or hold null or non-finite components take no part. A row
-    with the query's own vec_id is no neighbour. ``probes`` partitions are searched for each query.
+    with the query's own vec_id is no neighbour. As many partitions are searched
+    as it takes to find ``recall`` (at most 1) of the true neighbours, on average over the queries.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the smaller vec_id.
     Rows repeated in full count once. Empty tables give none.
@@ -183,7 +237,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, prob
 
     rows = stored(rows.withColumn("part", F.explode(routed(1))), "parts")
     asked = usable_vectors(queries).dropDuplicates(["vec_id"])
-    asked = stored(asked.withColumn("part", F.explode(routed(probes))), "queries")
+    probes = n = len(router.weights[3])
+    if n > 1:
+        trials = asked.where(~_learnt_from(total)).orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRIALS).toArrow()
+        probes = enough_probes(recall_by_probes(router, rows, trials, k), recall) if len(trials) >= FEW else n
+    log.info("nearest neighbours: %d of %d partitions searched", probes, n)
+    asked = stored(asked.withColumn("part", routed(probes)), "queries").withColumn("part", F.explode("part"))
 
     def slices(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("part").agg(F.ceil(F.count("*") / CELL_ROWS).cast("int").alias(name))

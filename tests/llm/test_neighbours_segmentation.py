@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from array import array
 from collections import Counter
@@ -38,6 +39,21 @@ def test_recall_on_real_vectors(spark):
     assert np.mean([len({v for v, _ in want[q]} & set(found[q])) / 20 for q in found]) >= 0.9
 
 
+def test_recall_with_most_partitions_unsearched(spark, caplog):
+    data = np.random.default_rng(4).normal(size=(6000, 8))
+    vectors = dict(enumerate((data / np.linalg.norm(data, axis=1, keepdims=True)).tolist()))
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    found = {}
+    with caplog.at_level(logging.INFO, "evenkeel.llm.neighbours"):
+        for r in nearest_neighbours(table, table.where("vec_id % 4 = 0"), part_rows=250).collect():
+            found.setdefault(r.query_id, set()).add(r.vec_id)
+    searched, parts = caplog.records[-1].args
+    assert parts >= 20 and searched < parts / 2
+    want = exact(vectors, list(found), 20)
+    assert len(found) == 1500
+    assert np.mean([len({v for v, _ in want[q]} & found[q]) / 20 for q in found]) >= 0.9
+
+
 def test_copies_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(1)
     good = {i: rng.integers(-3, 4, 4).astype(float).tolist() for i in range(200)} | {i: [1.0, 2.0, 3.0, 1.0] for i in range(200, 400)}
