@@ -121,7 +121,7 @@ def _ask_heavy(n: int, limit: int):
 
 
 def _count_heavy(limit: int):
-    """Into how many parts each reported key is split; only those split are answered."""
+    """Into how many parts each reported key is split; one row per bucket with keys that are."""
 
     def count(got: pa.Table) -> pa.Table:
         keys = np.frombuffer(b"".join(got["keys"].to_pylist()), np.uint64)
@@ -129,17 +129,8 @@ def _count_heavy(limit: int):
         keys, which = np.unique(keys, return_inverse=True)
         parts = -(-np.bincount(which, counts).astype(np.int64) // limit)
         split = parts > 1
-        answer = keys[split].tobytes(), parts[split].tobytes()
-        rows = len(got) if split.any() else 0
-        blocks = got["block"].to_pylist()[:rows]
-        return pa.table(
-            {
-                "bucket": got["bucket"].slice(0, rows),
-                "block": pa.array(blocks, pa.int64()),
-                "keys": pa.array([answer[0]] * rows, pa.binary()),
-                "extra": pa.array([answer[1]] * rows, pa.binary()),
-            }
-        )
+        rows = int(split.any())
+        return bl.page_table(got["bucket"].to_numpy()[:rows], 0, [keys[split].tobytes()] * rows, [parts[split].tobytes()] * rows)
 
     return count
 
@@ -148,6 +139,8 @@ def _deal(n: int):
     """Send each fingerprint to the buckets of its keys; a split key has a bucket per pair of parts."""
 
     def deal(key: tuple[pa.Scalar, ...], block: pa.Table, heavy: pa.Table) -> pa.Table:
+        if not len(block):
+            return bl.page_table([], 0, [], [])
         prints, ids = block["fingerprint"].to_numpy().view(np.uint64), block["doc_id"].to_numpy()
         keys, rows = fuzzy_keys(prints)
         bucket = _bucket(keys, n)
@@ -155,8 +148,9 @@ def _deal(n: int):
         parts = np.frombuffer(b"".join(heavy["extra"].to_pylist()), np.int64)
         normal = ~np.isin(keys, split)
         cells = [(bucket[normal], keys[normal], rows[normal])]
-        for k, s in set(zip(split.tolist(), parts.tolist(), strict=True)):
-            own = rows[keys == k]
+        first, end = np.searchsorted(keys, split), np.searchsorted(keys, split, "right")
+        for at in np.flatnonzero(first < end):
+            k, s, own = split[at], int(parts[at]), rows[first[at] : end[at]]
             part = (scramble(prints[own]) % np.uint64(s)).astype(np.int64)
             for other in range(s):
                 cell = np.minimum(part, other) * s + np.maximum(part, other)
@@ -260,6 +254,8 @@ def similar_components(docs: DataFrame, words: int = 4, most: int = 4, key_print
     )
     heavy = own.groupBy("block").applyInArrow(_ask_heavy(n, key_prints), bl.PAGE)
     heavy = heavy.groupBy("bucket").applyInArrow(_count_heavy(key_prints), bl.PAGE)
+    # Every block has to know all split keys, also those that it has few fingerprints of.
+    heavy = heavy.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))))
     dealt = own.groupBy("block").cogroup(heavy.groupBy("block")).applyInArrow(_deal(n), bl.PAGE)
     links = dealt.groupBy("bucket").applyInArrow(_verify(most), "a long, b long")
     # A document with several texts ties their fingerprints together.

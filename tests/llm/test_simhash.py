@@ -8,7 +8,9 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+from evenkeel.llm import simhash
 from evenkeel.llm.components import components
 from evenkeel.llm.simhash import fingerprint, fuzzy_keys, similar_components
 
@@ -64,6 +66,33 @@ def test_groups_equal_all_pairs(spark, key_prints):
     assert {r.doc_id: r.component_id for r in found} == groups_by_all_pairs(rows, 4)
 
 
+def test_split_keys_reach_blocks_with_few_of_them(spark, monkeypatch):
+    """All share 43 bits and their keys. One of two near fingerprints is alone in its block."""
+    rng = random.Random(6)
+    block = lambda p: xxhash.xxh64_intdigest(p.to_bytes(8, "little"), 42) % 4
+    far = lambda p, others: all((p ^ o).bit_count() > 5 for o in others)
+    alone = near = 0
+    while block(alone) != 0 or block(near) == 0 or not only_first_keys(alone, near):
+        alone = near = rng.getrandbits(20) << 43 | 12345
+        for bit in rng.sample(range(43, 63), 5):
+            near ^= 1 << bit
+    prints = [alone, near]
+    while len(prints) < 62:
+        p = rng.getrandbits(20) << 43 | 12345
+        if block(p) != 0 and far(p, prints):
+            prints.append(p)
+    monkeypatch.setattr(simhash, "BLOCK_PRINTS", 16)
+    monkeypatch.setattr(simhash, "fingerprints", lambda docs, words: docs.select("doc_id", F.col("text").cast("long").alias("fingerprint")))
+    docs = spark.createDataFrame([(i, str(p)) for i, p in enumerate(prints)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in similar_components(docs, most=5, key_prints=40).collect()}
+    assert found == {i: i for i in range(62)} | {1: 0}
+
+
+def only_first_keys(a, b):
+    keys, rows = fuzzy_keys(np.array([a, b], np.uint64))
+    return all(k >> 24 == 0 for k in set(keys[rows == 0].tolist()) & set(keys[rows == 1].tolist()))
+
+
 def test_near_fingerprints_always_share_a_key():
     rng = random.Random(2)
     for _ in range(400):
