@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 WINDOW = 256
@@ -120,19 +120,21 @@ def train_network(texts: list[str], labels: list[str], epochs: int = EPOCHS, see
 
 
 def training_texts(labelled: DataFrame, limit: int = TRAIN_TEXTS) -> tuple[list[str], list[str]]:
-    """At most about ``limit`` texts with their lang, the same number for each language at most.
+    """At most about ``limit`` different texts with their lang, the same number for each language at most.
 
-    The sample is chosen by a hash of the text, so it doesn't depend on the order of rows. Only
+    The sample is chosen by a hash of the text, so it doesn't depend on the order of rows; copies count once. Only
     the beginning of each text is taken; predictions read whole texts.
     """
     own = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", F.substring("text", 1, TRAIN_BYTES).alias("text"))
-    counts = {r["lang"]: r["n"] for r in own.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    counts = {r["lang"]: r["n"] for r in own.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not counts:
         return [], []
-    each = limit / len(counts)
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, each / n))])
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    rows = own.where(drawn < share[F.col("lang")]).orderBy("lang", "text").collect()
+    each = max(1, limit // len(counts))
+    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, (2 * each + 20) / n))])
+    drawn = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_003)) / 1_000_003
+    first = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
+    rows = own.where(drawn < share[F.col("lang")]).distinct().withColumn("rank", F.row_number().over(first))
+    rows = rows.where(F.col("rank") <= each).orderBy("lang", "text").collect()
     return [r["text"] for r in rows], [r["lang"] for r in rows]
 
 

@@ -27,6 +27,13 @@ def test_predicts_held_out_texts(spark):
     assert all(0 <= score <= 1 for _, score in found.values())
 
 
+def test_copies_are_learnt_from_once(spark):
+    rows = [("one text", "aa")] * 3000 + [(f"other {i}", "aa") for i in range(5)] + [(f"text {i}", "bb") for i in range(300)]
+    texts, labels = training_texts(spark.createDataFrame(rows, "text string, lang string"), limit=20)
+    assert len(set(texts)) == len(texts)
+    assert (labels.count("aa"), labels.count("bb")) == (6, 10)
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert training_texts(docs) == ([], [])
