@@ -7,7 +7,7 @@ stage's result in the shared folder before the next reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.llm.language import UNKNOWN, identify_languages, train_network, training_texts
@@ -37,12 +37,22 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     return docs.join(groups.where("component_id < doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
+def without_cut_characters(text: Column) -> Column:
+    """``text`` without bytes that form no character. Its own U+FFFD are escaped while that sign marks them."""
+    for old, new in (("\x01", "\x01a"), ("\ufffd", "\x01b")):
+        text = F.replace(text, F.lit(old), F.lit(new))
+    text = F.make_valid_utf8(text)
+    for old, new in (("\ufffd", ""), ("\x01b", "\ufffd"), ("\x01a", "\x01")):
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
 def repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove long passages that occur more than once. Documents stay, if with an empty text.
 
     A character that a removed span cuts goes with it. Rows with equal doc_id get the columns of one of them.
     """
-    kept = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    kept = without_cut_characters(F.col("kept").cast("string"))
     left = remove_repeated_bytes(docs).select("doc_id", kept.alias("text"))
     rest = docs.drop("text", "n_chars").dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "own_id")
     return left.join(rest, F.col("doc_id").eqNullSafe(F.col("own_id"))).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)

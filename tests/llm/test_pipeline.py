@@ -29,6 +29,14 @@ def test_stages_take_effect(spark):
     assert set(seen["best-fit packing"]) == {1, 5, 6, 7, 8}
 
 
+def test_replacement_characters_of_the_input_stay(spark):
+    # Made up for the test: U+FFFD in whole texts, and characters cut in the middle.
+    docs = spark.createDataFrame([(1, "a \ufffd b\x01b", "en", "s", 7)], "doc_id long, text string, lang string, source string, n_chars long")
+    assert corpus_pipeline.repeated_text(spark, docs, "").first().text == "a \ufffd b\x01b"
+    cut = spark.createDataFrame([(bytearray(b"\x82a\xef\xbf\xbdb\x01b\xe2\x82"),)], "kept binary")
+    assert cut.select(corpus_pipeline.without_cut_characters(cut["kept"].cast("string"))).first()[0] == "a\ufffdb\x01b"
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for _, stage in corpus_pipeline.STAGES:
