@@ -10,23 +10,11 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = [
-    "order_rows",
-    "retail_customers",
-    "product_increments",
-    "return_orders",
-    "return_lines",
-    "key_lookup",
-]
-
-
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        p = Path(tables_dir) / f"{t}.parquet"
-        if p.exists():
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
+    for p in Path(tables_dir).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {p.stem} AS SELECT * FROM read_parquet('{p}')")
     return con
 
 
