@@ -2,10 +2,10 @@
 
 Every micro-batch summarises its lines per (batch_id, delivery, group) and writes
 those partials into its own ``epoch`` partition of a partial store (dynamic
-partition overwrite, so a replayed micro-batch rewrites the same files). The
-summary is read from the store at any time: per batch only the partials of its
-latest delivery count, and they are merged per group. A delivery split over
-several micro-batches simply has several partials.
+partition overwrite, so a replayed micro-batch rewrites the same files). It then
+updates a maintained summary table with one row per group: new partials are added
+to it, unless a batch was delivered again. Then its earlier delivery no longer
+counts, and the summary is merged anew from the latest delivery of every batch.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from evenkeel.functions.dates import iso_day
 from evenkeel.functions.money import money
 from evenkeel.plans.common import ROLLUP_KEYS
 from evenkeel.streaming.key_totals import order_stream
+from evenkeel.streaming.versions import read_version, start_maintained_table
 
 STORE_SCHEMA = StructType(
     [
@@ -42,6 +43,9 @@ STORE_SCHEMA = StructType(
     ]
 )
 
+# One row per group: what the partials of all current deliveries add up to.
+SUMMARY = StructType([STORE_SCHEMA[c] for c in (*ROLLUP_KEYS, "total", "lines", "first_day")])
+
 
 def micro_batch_partials(batch: DataFrame) -> DataFrame:
     return batch.groupBy("batch_id", F.col("ingested_at").alias("delivered_at"), *ROLLUP_KEYS).agg(
@@ -51,6 +55,20 @@ def micro_batch_partials(batch: DataFrame) -> DataFrame:
     )
 
 
+def _merged(partials: DataFrame) -> DataFrame:
+    return partials.groupBy(*ROLLUP_KEYS).agg(
+        F.sum("total").cast(SUMMARY["total"].dataType).alias("total"),
+        F.sum("lines").alias("lines"),
+        F.min("first_day").alias("first_day"),
+    )
+
+
+def _current(partials: DataFrame) -> DataFrame:
+    """Partials of each batch's latest delivery."""
+    latest = partials.groupBy("batch_id").agg(F.max("delivered_at").alias("delivered_at"))
+    return partials.join(latest, ["batch_id", "delivered_at"], "left_semi")
+
+
 def start_order_summary(
     spark: SparkSession,
     source: str,
@@ -60,7 +78,10 @@ def start_order_summary(
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
 ) -> StreamingQuery:
-    def write_batch(batch: DataFrame, epoch: int) -> None:
+    """Start the stream, with its partials and its summary in the folder ``store``; see :func:`start_maintained_table`."""
+    partial_store = f"{store}/partials"
+
+    def update(old: DataFrame, batch: DataFrame, epoch: int) -> DataFrame:
         (
             micro_batch_partials(batch)
             .withColumn("epoch", F.lit(epoch).cast("bigint"))
@@ -68,30 +89,28 @@ def start_order_summary(
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("epoch")
-            .parquet(store)
+            .parquet(partial_store)
         )
+        partials = batch.sparkSession.read.schema(STORE_SCHEMA).parquet(partial_store).filter(F.col("epoch") <= epoch)
+        new = partials.filter(F.col("epoch") == epoch)
+        deliveries = partials.join(new.select("batch_id").distinct(), "batch_id", "left_semi").groupBy("batch_id")
+        again = deliveries.agg(F.min("delivered_at").alias("first"), F.max("delivered_at").alias("last")).filter("first < last")
+        if again.isEmpty():
+            return _merged(old.unionByName(new.select(*SUMMARY.fieldNames())))
+        return _merged(_current(partials))
 
-    writer = order_stream(spark, source, max_files_per_trigger, file_glob).writeStream.foreachBatch(write_batch).option(
-        "checkpointLocation", checkpoint
-    )
-    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    return writer.start()
+    stream = order_stream(spark, source, max_files_per_trigger, file_glob)
+    return start_maintained_table(stream, f"{store}/summary", checkpoint, SUMMARY, update, processing_time)
 
 
 def current_summary(spark: SparkSession, store: str) -> DataFrame:
     """The roll-up over the latest delivery of every batch seen so far."""
-    parts = spark.read.schema(STORE_SCHEMA).parquet(store)
-    latest = parts.groupBy("batch_id").agg(F.max("delivered_at").alias("delivered_at"))
-    current = parts.join(latest, ["batch_id", "delivered_at"], "left_semi")
-    merged = current.groupBy(*ROLLUP_KEYS).agg(
-        F.sum("total").alias("total"), F.sum("lines").alias("lines"), F.min("first_day").alias("order_date")
-    )
     total = F.col("total").cast("double")
-    return merged.select(
+    return read_version(spark, f"{store}/summary", SUMMARY).select(
         *ROLLUP_KEYS,
         total.alias("total_amount"),
-        F.col("lines").cast("bigint").alias("order_count"),
-        "order_date",
+        F.col("lines").alias("order_count"),
+        F.col("first_day").alias("order_date"),
         (total / F.col("lines")).alias("avg_amount"),
     )
 
@@ -104,7 +123,7 @@ def run_stream_order_summary(
     file_glob: str | None = None,
 ) -> DataFrame:
     """Drain the stream, restart it on the same checkpoint, and read the summary."""
-    store, checkpoint = f"{work_dir}/partials", f"{work_dir}/checkpoint"
+    store, checkpoint = f"{work_dir}/store", f"{work_dir}/checkpoint"
     for _ in range(2):
         start_order_summary(
             spark, source, store, checkpoint, max_files_per_trigger=max_files_per_trigger, file_glob=file_glob

@@ -109,6 +109,7 @@ def test_sampled_skew_estimate(spark, mid_dir):
     [
         (streams.run_streaming_key_totals, streams.STREAM_KEY_TOTALS_SQL),
         (streams.run_streaming_order_summary, streams.STREAM_ORDER_SUMMARY_SQL),
+        (streams.run_streaming_delivery_monitor, streams.DELIVERY_HEALTH_SQL),
     ],
 )
 def test_streams_equal_batch_results(spark, odd_dir, job, sql):
