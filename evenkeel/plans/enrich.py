@@ -17,10 +17,10 @@ from evenkeel.operators.joins import (
     bucketed_join,
     checked_broadcast_join,
     copartitioned_join,
-    salted_join,
     size_routed_join,
+    sized_salted_join,
 )
-from evenkeel.operators.profile import detect_hot_keys, key_counts
+from evenkeel.operators.profile import key_counts
 from evenkeel.operators.sizing import parts_for
 from evenkeel.plans.products import PRODUCT_DIMENSION_SQL, product_dimension
 from evenkeel.session import new_run_dir
@@ -82,16 +82,10 @@ FROM order_rows o JOIN retail_customers c ON o.customer_id = c.customer_id"""
 
 
 def run_salted_join(spark: SparkSession, tables_dir: str, rows_per_part: int = 1_000_000) -> DataFrame:
-    """Order lines joined to customers, hot customers (1% of lines or more) salted."""
-    orders = read_order_rows(spark, tables_dir)
+    """Order lines joined to customers; customers with more than ``rows_per_part`` lines are salted."""
+    orders = read_order_rows(spark, tables_dir).select("order_id", "partition_key", "customer_id", "amount")
     customers = read_landing(spark, tables_dir, "retail_customers").select("customer_id", "city", "country")
-    hot = detect_hot_keys(orders, "customer_id", 0.01)
-    heaviest = key_counts(orders.filter("customer_id IS NOT NULL"), "customer_id", "n").agg(F.max("n")).first()[0] or 0
-    salts = parts_for(heaviest, 8, rows_per_part)
-    log.info("salted join: hot customers %s over %d salts", hot, salts)
-    narrow = orders.select("order_id", "partition_key", "customer_id", "amount")
-    joined = salted_join(narrow, customers, "customer_id", hot, salts)
-    return joined.select(*CUSTOMER_JOIN_COLUMNS)
+    return sized_salted_join(orders, customers, "customer_id", rows_per_part).select(*CUSTOMER_JOIN_COLUMNS)
 
 
 def run_size_routed_join(spark: SparkSession, tables_dir: str, threshold: int = 1_000_000) -> DataFrame:

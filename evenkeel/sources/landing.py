@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BooleanType,
+    DateType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -100,6 +101,15 @@ KEY_LOOKUP = _nullable(
     ("active", BooleanType()),
 )
 
+KEY_LABEL_CHANGES = _nullable(
+    ("change_id", LongType()),
+    ("key", StringType()),
+    ("value", StringType()),
+    ("active", BooleanType()),
+    ("effective_from", DateType()),
+    ("recorded_at", TimestampType()),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "order_rows": ORDER_ROWS,
     "retail_customers": RETAIL_CUSTOMERS,
@@ -107,9 +117,11 @@ SCHEMAS: dict[str, StructType] = {
     "return_orders": RETURN_ORDERS,
     "return_lines": RETURN_LINES,
     "key_lookup": KEY_LOOKUP,
+    "key_label_changes": KEY_LABEL_CHANGES,
 }
 
-LANDING_TABLES = list(SCHEMAS)
+# Tables that deliveries fill. Label changes are entered one by one.
+LANDING_TABLES = [name for name in SCHEMAS if name != "key_label_changes"]
 
 
 def table_path(tables_dir: str, name: str) -> str:

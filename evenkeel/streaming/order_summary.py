@@ -27,7 +27,7 @@ from evenkeel.functions.dates import iso_day
 from evenkeel.functions.money import money
 from evenkeel.plans.common import ROLLUP_KEYS
 from evenkeel.streaming.key_totals import order_stream
-from evenkeel.streaming.versions import read_version, start_maintained_table
+from evenkeel.sources.versions import read_version, start_maintained_table
 
 STORE_SCHEMA = StructType(
     [
