@@ -29,6 +29,8 @@ WORD_START = re.compile(r"(?<=[^ ]) ")
 MARK = "▁"
 # Characters worked on at once; longer texts are cut between words. Bounds the arrays in use.
 GROUP_CHARS = 1 << 21
+# Characters of different words whose lattices are held at once.
+LATTICE_CHARS = 1 << 18
 SHARPNESS = 2.0
 CODE_BITS = 21
 STRIDE = np.uint64(0x9E3779B97F4A7C15)
@@ -187,24 +189,23 @@ class Segmenter:
         for *_, part in group:
             words.append(np.fromiter(map(numbers.__getitem__, WORD.findall(part)), np.int32))
             counts.append(len(words[-1]))
-        ways = Lattices(list(numbers), self)
-        place = ways.ends[np.concatenate(words)]
-        stop = np.cumsum(ways.depth[place], dtype=np.int64)
+        names, words = list(numbers), np.concatenate(words)
+        sizes = np.fromiter(map(len, names), np.int64, len(names))
+        stops = np.cumsum(sizes[words])
         borders = np.cumsum([0, *(len(part) for *_, part in group)])
         # A draw depends on the seed and the place in the text, not on what else is in the group.
         own = np.array([seed for _, seed, _, _ in group], np.uint64)
         own += STRIDE * (np.array([at for _, _, at, _ in group]) - borders[:-1]).astype(np.uint64)
-        key = np.repeat(own, counts)
+        keys = np.repeat(own, counts)
 
         drawn = np.full(borders[-1], -1, np.int32)
-        while len(place):
-            target = ways.below[place] + (mixed(key + STRIDE * stop.astype(np.uint64)) * ways.whole[place] >> 32)
-            way = ways.chosen(place, target)
-            start = ways.starts[way]
-            stop = stop - ways.depth[place] + ways.depth[start]
-            drawn[stop] = ways.ids[way]
-            more = ways.depth[start] > 0
-            place, stop, key = start[more], stop[more], key[more]
+        ends = np.cumsum(sizes)
+        first = 0
+        while first < len(names):
+            last = max(first + 1, int(np.searchsorted(ends, ends[first] + LATTICE_CHARS)))
+            own = np.flatnonzero((words >= first) & (words < last))
+            self._walk(Lattices(names[first:last], self), words[own] - first, stops[own], keys[own], drawn)
+            first = last
 
         begins = np.flatnonzero(drawn >= 0)
         ids, size = drawn[begins], len(self.weights) - 1
@@ -220,6 +221,18 @@ class Segmenter:
         ids = ids.astype("<u4")
         return [ids[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
 
+    def _walk(self, ways: Lattices, words: np.ndarray, stop: np.ndarray, key: np.ndarray, drawn: np.ndarray) -> None:
+        """Draw the pieces of all occurrences of the words of ``ways``, from last to first, into ``drawn``."""
+        place = ways.ends[words]
+        while len(place):
+            target = ways.below[place] + (mixed(key + STRIDE * stop.astype(np.uint64)) * ways.whole[place] >> 32)
+            way = ways.chosen(place, target)
+            start = ways.starts[way]
+            stop = stop - ways.depth[place] + ways.depth[start]
+            drawn[stop] = ways.ids[way]
+            more = ways.depth[start] > 0
+            place, stop, key = start[more], stop[more], key[more]
+
     def decode(self, ids: bytes) -> str:
         whole = b"".join(map(self.texts.__getitem__, array("I", ids)))
         return whole[1:].decode()
