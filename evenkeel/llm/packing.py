@@ -60,27 +60,36 @@ def _tight(counts: np.ndarray, room: int) -> list[tuple[int, ...]]:
     return [pieces for _, pieces in sorted(found)]
 
 
-def _all(counts: np.ndarray, room: int, most: int, slack: int) -> Iterator[tuple[int, ...]]:
-    """All fillings from pieces up to ``most`` that waste at most ``slack`` and leave room for none."""
+def _all(counts: np.ndarray, room: int, slack: int) -> Iterator[tuple[int, ...]]:
+    """All fillings that waste at most ``slack`` and leave room for no piece, their pieces from large to small."""
+
+    def fitting(most: int) -> Iterator[int]:
+        return iter(np.flatnonzero(counts[: most + 1])[::-1].tolist())
+
+    pieces, ways = [], [fitting(room)]
     if room <= slack and not counts[: room + 1].any():
         yield ()
-    for length in np.flatnonzero(counts[: min(room, most) + 1])[::-1].tolist():
+    while ways:
+        length = next(ways[-1], None)
+        if length is None:
+            ways.pop()
+            if pieces:
+                length = pieces.pop()
+                counts[length] += 1
+                room += length
+            continue
         counts[length] -= 1
-        rest = _all(counts, room - length, length, slack)
-        while True:
-            more = next(rest, None)
-            if more is None:
-                break
-            counts[length] += 1
-            yield (length, *more)
-            counts[length] -= 1
-        counts[length] += 1
+        pieces.append(length)
+        room -= length
+        if room <= slack and not counts[: room + 1].any():
+            yield tuple(pieces)
+        ways.append(fitting(min(room, length)))
 
 
 def _fillings(counts: np.ndarray, room: int, slack: int) -> Iterator[tuple[int, ...]]:
     tight = [x for x in _tight(counts, room) if room - sum(x) <= slack]
     yield from tight
-    for pieces in _all(counts.copy(), room, room, slack):
+    for pieces in _all(counts.copy(), room, slack):
         if pieces not in tight:
             yield pieces
 
@@ -118,7 +127,9 @@ def pack(lengths: np.ndarray, capacity: int, tries: int = TRIES) -> tuple[np.nda
     """The bin of each length (at most ``capacity``) and its offset there, in as few bins as found."""
     best = best_fit(lengths, capacity)
     total = int(lengths.sum())
-    while len(best) > -(-total // capacity):
+    # No packing has fewer bins than these: one for each piece over half a bin, and room for all ids.
+    fewest = max(-(-total // capacity), int((2 * lengths > capacity).sum()))
+    while len(best) > fewest:
         counts = np.bincount(lengths, minlength=capacity + 1)
         better = _complete(counts, capacity, (len(best) - 1) * capacity - total, tries * len(best) + 1000)
         if better is None:
@@ -168,25 +179,33 @@ def token_pieces(docs: DataFrame, vocabulary: str, end_id: int = 1, capacity: in
 
 
 def packed_sequences(
-    docs: DataFrame, vocabulary: str, end_id: int = 1, capacity: int = 4096, group_pieces: int = GROUP_PIECES
+    docs: DataFrame,
+    vocabulary: str,
+    end_id: int = 1,
+    capacity: int = 4096,
+    group_pieces: int = GROUP_PIECES,
+    tries: int = TRIES,
 ) -> DataFrame:
     """All documents packed into as few sequences of at most ``capacity`` tokens as found.
 
     Takes ``doc_id`` (long) and ``text``; other columns are ignored. ``vocabulary`` is a
     ``tokenizers`` file. Documents are dealt at random to groups of about ``group_pieces``,
-    packed on their own: each group leaves at most a few sequences unfilled.
+    packed on their own: each group leaves at most a few sequences unfilled. A group's search ends at a packing that
+    is proven best, or after ``tries`` fillings per sequence on average; more of them may save a sequence.
 
     Returns one row per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``,
     ``sequence_id`` and ``offset``, its place there. A null text counts as empty and has the end id
     alone. Repeated rows are packed each. An empty table gives none.
     """
-    groups = max(1, round(docs.count() / group_pieces))
+    # A token mostly stands for three bytes or more.
+    likely = docs.agg(F.sum(1 + F.floor(F.coalesce(F.octet_length("text"), F.lit(0)) / (3 * capacity)))).first()[0] or 0
+    groups = max(1, round(likely / group_pieces))
     pieces = token_pieces(docs, vocabulary, end_id, capacity)
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
 
     def place(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         group = group.sort_by([("doc_id", "ascending"), ("piece", "ascending"), ("ids_crc32", "ascending")])
-        bins, offsets = pack(group["length"].to_numpy(), capacity)
+        bins, offsets = pack(group["length"].to_numpy(), capacity, tries)
         out = group.drop_columns("group").append_column("sequence_id", pa.array(bins + (key[0].as_py() << 32)))
         return out.append_column("offset", pa.array(offsets))
 

@@ -56,6 +56,13 @@ def least_bins(lengths, capacity):
     return best
 
 
+def test_many_short_pieces_beside_large_ones():
+    for lengths, least in (([2049] * 10 + [1] * 1500, 10), ([1366] * 10 + [1] * 1500, 5)):
+        bins, offsets = pack(np.array(lengths), 4096)
+        assert len(set(bins)) == least
+        assert max(offsets + lengths) <= 4096
+
+
 def test_packing_is_gapless_and_as_small_as_can_be():
     rng = random.Random(4)
     for _ in range(150):
