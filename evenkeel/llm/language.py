@@ -7,7 +7,6 @@ and a softmax turns these into one probability per language. A text's windows ar
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,11 +19,10 @@ WIDTHS = (2, 4)
 FILTERS = 12
 VECTOR = 6
 TRAIN_TEXTS = 4000
-TRAIN_BYTES = 512
+TRAIN_CHARS = 512
 EPOCHS = 5
 BATCH = 128
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def byte_windows(text: bytes) -> np.ndarray:
@@ -105,9 +103,10 @@ def train_network(texts: list[str], labels: list[str], epochs: int = EPOCHS, see
     number = {name: i for i, name in enumerate(languages)}
     data, marks = [], []
     for text, label in zip(texts, labels, strict=True):
-        windows = byte_windows(text.encode()[:TRAIN_BYTES])
+        text = text.encode()
+        windows = byte_windows(text)[: max(1, len(text) // WINDOW)]
         for size in (WINDOW, 64, 20):
-            part = windows[:4].copy()
+            part = windows.copy()
             part[:, size:] = 0
             data.append(part[part.any(1)])
             marks += [number[label]] * len(data[-1])
@@ -122,10 +121,12 @@ def train_network(texts: list[str], labels: list[str], epochs: int = EPOCHS, see
 def training_texts(labelled: DataFrame, limit: int = TRAIN_TEXTS) -> tuple[list[str], list[str]]:
     """At most about ``limit`` different texts with their lang, the same number for each language at most.
 
-    The sample is chosen by a hash of the text, so it doesn't depend on the order of rows; copies count once. Only
-    the beginning of each text is taken; predictions read whole texts.
+    The sample is chosen by a hash of the text, so it doesn't depend on the order of rows; copies count once. Of each
+    text TRAIN_CHARS characters are taken, from a place that its hash gives; predictions read whole texts.
     """
-    own = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", F.substring("text", 1, TRAIN_BYTES).alias("text"))
+    places = F.greatest(F.length("text") - TRAIN_CHARS, F.lit(0)) + 1
+    part = F.col("text").substr((F.pmod(F.xxhash64("text"), places) + 1).cast("int"), F.lit(TRAIN_CHARS))
+    own = labelled.select("lang", part.alias("text")).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = {r["lang"]: r["n"] for r in own.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not counts:
         return [], []
@@ -143,14 +144,15 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFram
 
     ``score`` is the predicted language's mean probability over the text's windows, weighted by their
     bytes. A text that is null or has no letter is ``und`` with score 0, and so is every text if
-    there was nothing to learn from (no ``network``). Columns of the two names are replaced.
+    there was nothing to learn from (no ``network``). Each repeated row gets the same answer, and an empty
+    table stays empty. Columns of the two names are replaced.
     """
 
     def each(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for part in texts:
             found = []
             for text in part:
-                if network is None or not text or not LETTER.search(text):
+                if network is None or not text or not any(map(str.isalpha, text)):
                     found.append((UNKNOWN, 0.0))
                     continue
                 data = text.encode()

@@ -38,3 +38,11 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert training_texts(docs) == ([], [])
     assert identify_languages(docs, None).first().lang_pred == "und"
+
+
+def test_signs_that_are_no_letters_and_very_long_texts(spark):
+    texts = ["10² ½ ①", "٣٤", "the of and " * 100_000, "x"]
+    network = train_network(["the of and", "der die und"], ["en", "de"])
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r.lang_pred for r in identify_languages(table, network).orderBy("doc_id").collect()]
+    assert found[:2] == ["und", "und"] and set(found[2:]) <= {"en", "de"}
