@@ -51,6 +51,12 @@ def _is_social(text: str) -> bool:
     return area not in ("000", "666") and area < "900" and group != "00" and serial != "0000"
 
 
+def _is_secret(text: str) -> bool:
+    """Long enough and mixed as only keys are, unlike the names and words that settings hold."""
+    value = re.split("[:= ]", text)[-1].strip("\"'")
+    return len(value) >= 16 and len(set(value)) >= 8 and any(map(str.isdigit, value)) and any(map(str.isalpha, value))
+
+
 def _emails(text: str) -> Iterator[re.Match]:
     """The matches of EMAIL from left to right, tried only before an ``@``."""
     free, at = 0, text.find("@")
@@ -79,7 +85,8 @@ def _named(words: str) -> re.Pattern:
 KINDS = {
     "email": Kind(_emails, lambda text: True, 0.9, _named("e-?mail|mail|contact")),
     "ip": Kind(
-        re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)").finditer,
+        # Tried once per run of digits, so that very long ones take no longer than others.
+        re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}").finditer,
         lambda text: all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in text.split(".")),
         0.7,
         _named("ip|address|host|server"),
@@ -103,6 +110,14 @@ KINDS = {
         0.3,
         _named("ssn|social security|tax id"),
     ),
+    "secret": Kind(
+        re.compile(
+            r"(?<![A-Za-z0-9])(?:(?:token|password|secret|api[_-]?key|access[_-]?key) {0,2}[:=] {0,2}[\"']?[A-Za-z0-9+/_-]++|AKIA[0-9A-Z]{16}(?![A-Za-z0-9]))"
+        ).finditer,
+        _is_secret,
+        0.7,
+        _named("auth|login|credentials?|config"),
+    ),
 }
 # Words that say that a number is no personal datum.
 OTHERWISE = _named("version|release|isbn|order|invoice|example")
@@ -125,8 +140,8 @@ def find_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> DataFra
     ``personal`` is a list of (kind, start, end, score): code points, end exclusive, by kind, then
     start. Spans below ``threshold`` are left out; at the default that is only a digit group in the
     form of a social security number without a word for it nearby. Spans of different kinds may
-    overlap. Reads the column ``text``; a null text has none. A column named ``personal`` is
-    replaced, all others are kept.
+    overlap. Reads the column ``text``; a null or empty text has none. Each repeated row is searched, and an
+    empty table stays empty. A column named ``personal`` is replaced, all others are kept.
     """
 
     def each(texts: pa.Array) -> pa.Array:
