@@ -162,7 +162,8 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFram
                 found.append((network.languages[int(mean.argmax())], float(min(1.0, mean.max()))))
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
-    guess = F.pandas_udf(each, "lang_pred string, score double")
+    # Spark repeats a deterministic function in every filter and expression that uses its column; this one costs too much.
+    guess = F.pandas_udf(each, "lang_pred string, score double").asNondeterministic()
     found = docs.withColumn("__guess", guess("text"))
     return found.withColumns({"lang_pred": F.col("__guess.lang_pred"), "score": F.col("__guess.score")}).drop("__guess")
 

@@ -28,7 +28,7 @@ SEED = 42
 # Generator polynomial of the (23, 12) Golay code.
 GOLAY = 0b101011100011
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
-BLOCK_PRINTS = 1 << 14
+BLOCK_PRINTS = 1 << 13
 # A key with more fingerprints than this is split over several tasks.
 KEY_PRINTS = 1 << 16
 FEW = 32
