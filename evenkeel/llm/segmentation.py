@@ -30,7 +30,7 @@ MARK = "▁"
 # Characters worked on at once; longer texts are cut between words. Bounds the arrays in use.
 GROUP_CHARS = 1 << 21
 # Characters of different words whose lattices are held at once.
-LATTICE_CHARS = 1 << 18
+LATTICE_CHARS = 1 << 17
 SHARPNESS = 2.0
 CODE_BITS = 21
 STRIDE = np.uint64(0x9E3779B97F4A7C15)
