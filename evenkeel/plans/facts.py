@@ -17,7 +17,7 @@ from evenkeel.plans.common import CURRENT_LINES_SQL, ISO_DAY_SQL, current_lines
 from evenkeel.plans.products import FILE_DATES_SQL, data_lines, file_controls
 from evenkeel.session import new_run_dir
 from evenkeel.sources.landing import read_landing, read_order_rows
-from evenkeel.sources.versions import read_version, replace_table
+from evenkeel.sources.versions import replace_table
 
 log = logging.getLogger(__name__)
 
