@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from evenkeel.functions.dates import iso_day
 from evenkeel.functions.text import clean_text
 from evenkeel.operators.asof import as_of_join
-from evenkeel.operators.joins import sized_salted_join
-from evenkeel.operators.sizing import fits_broadcast
+from evenkeel.operators.joins import lookup_join
 from evenkeel.operators.windows import slice_count
 from evenkeel.plans.common import CURRENT_LINES_SQL, ISO_DAY_SQL, current_lines
 from evenkeel.plans.products import FILE_DATES_SQL, data_lines, file_controls
@@ -42,11 +41,7 @@ def order_facts(lines: DataFrame, customers: DataFrame, increments: DataFrame, t
 
     ``lines`` has ``order_date`` as a date. No lookup adds or drops a line.
     """
-    countries = customer_countries(customers)
-    if fits_broadcast(countries):
-        found = lines.join(F.broadcast(countries), "customer_id", "left")
-    else:
-        found = sized_salted_join(lines, countries, "customer_id", target_slice_rows, "left")
+    found = lookup_join(lines, customer_countries(customers), "customer_id", target_slice_rows)
     return as_of_join(
         found,
         product_statements(increments),

@@ -135,3 +135,21 @@ def read_landing(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_order_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_landing(spark, tables_dir, "order_rows")
+
+
+def landing_stream(
+    spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = None, file_glob: str | None = None
+) -> DataFrame:
+    """Landed files of ``source`` as a stream, read with their declared schema.
+
+    ``source`` is a folder that files land in, or a single file. ``file_glob`` keeps only matching
+    file names (for a folder shared with other tables).
+    """
+    reader = spark.readStream.schema(schema)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # A stream takes a single file only through a pattern; this one matches nothing but the source.
+    source = source.rstrip("/")
+    return reader.parquet(f"{source[:-1]}[{source[-1]}]")
