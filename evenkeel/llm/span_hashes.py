@@ -29,6 +29,7 @@ CLASSES = 64
 BEGINNINGS = [round(16 * 2 ** (k / 2)) for k in range(32)]
 STEPS = len(BEGINNINGS)
 RANGE_BYTES = 16 << 20
+KEPT_POWERS = 1 << 20
 
 
 def code_points(text: str) -> np.ndarray:
@@ -36,17 +37,22 @@ def code_points(text: str) -> np.ndarray:
 
 
 class _Powers:
-    """Powers of both factors, or of their inverses, extended as texts need them."""
+    """Powers of both factors, or of their inverses, extended as texts need them.
+
+    Those of texts longer than ``KEPT_POWERS`` are dropped after use, so that a worker doesn't hold them.
+    """
 
     def __init__(self, sign: int):
         self.sign, self.table = sign, np.ones((2, 1), np.uint64)
 
     def upto(self, n: int) -> np.ndarray:
-        while self.table.shape[1] < n:
-            size = self.table.shape[1]
-            step = [[pow(f, self.sign * size, int(p[0]))] for f, p in zip(FACTORS, PRIMES, strict=True)]
-            self.table = np.concatenate([self.table, self.table * np.array(step, np.uint64) % PRIMES], 1)
-        return self.table[:, :n]
+        table = self.table
+        while table.shape[1] < n:
+            step = [[pow(f, self.sign * table.shape[1], int(p[0]))] for f, p in zip(FACTORS, PRIMES, strict=True)]
+            table = np.concatenate([table, table * np.array(step, np.uint64) % PRIMES], 1)
+        if table.shape[1] <= KEPT_POWERS:
+            self.table = table
+        return table[:, :n]
 
 
 POWERS, INVERSES = _Powers(1), _Powers(-1)
@@ -199,12 +205,14 @@ def compare_with_next(docs: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
     own = docs.select("doc_id", "text")
     size = own.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = own.repartitionByRange(max(1, -(-size // range_bytes)), "doc_id").sortWithinPartitions("doc_id")
-    found = stored(ranges.mapInArrow(_pairs, RESULT + ", first string, last string"), "fingerprints")
-    # One row per range: its last document is compared with the first one of the next range.
-    ends = found.where("last is not null").select("doc_id", "first", "last")
-    order = Window.orderBy("doc_id")
-    start = ends.agg(F.min_by("first", F.coalesce("doc_id", F.lit(-(2**63)))).alias("start"))
-    ends = ends.withColumn("next", F.lead("first").over(order)).join(start)
+    pairs = ranges.mapInArrow(_pairs, RESULT + ", first string, last string").withColumn("range", F.spark_partition_id())
+    found = stored(pairs, "fingerprints")
+    # One row per range: its last document is compared with the first one of the next range, after the last range
+    # with that of the first. One task puts the ranges' numbers in order; the texts are joined to them.
+    ends = found.where("last is not null").select("doc_id", "first", "last", "range")
+    order = Window.orderBy("range")
+    following = F.coalesce(F.lead("range").over(order), F.first("range").over(order)).alias("next_range")
+    ends = ends.join(ends.select("range", following), "range").join(ends.select(F.col("range").alias("next_range"), F.col("first").alias("next")), "next_range")
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,8 +221,8 @@ def compare_with_next(docs: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
             ]
             yield pa.record_batch(_columns(rows, SCHEMA), schema=SCHEMA)
 
-    closed = ends.select("doc_id", "last", F.coalesce("next", "start").alias("next")).mapInArrow(close, RESULT)
-    return found.where("last is null").drop("first", "last").union(closed)
+    closed = ends.select("doc_id", "last", "next").mapInArrow(close, RESULT)
+    return found.where("last is null").drop("first", "last", "range").union(closed)
 
 
 def run_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
