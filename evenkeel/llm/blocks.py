@@ -11,6 +11,7 @@ size of the corpus, so the memory of a task does not.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -66,21 +67,27 @@ def from_planes(data: bytes, dtype: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(dtype).ravel()
 
 
-def bucket_edges(keys: np.ndarray, n_buckets: int) -> np.ndarray:
-    """Where each bucket begins in sorted 64-bit hashes (with the end as last entry)."""
-    bounds = np.array([(b << 64) // n_buckets for b in range(1, n_buckets)], np.uint64)
-    return np.concatenate([[0], np.searchsorted(keys, bounds), [len(keys)]])
+def bucket_edges(keys: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that hold any of the sorted 64-bit hashes, and where each begins (with the end as last entry).
+
+    A hash's bucket is floor(hash * n_buckets / 2**64), in two halves that don't overflow. The work follows the
+    hashes of a block, not the number of buckets.
+    """
+    n, half = np.uint64(n_buckets), np.uint64(32)
+    bucket = ((keys >> half) * n + ((keys & np.uint64(2**32 - 1)) * n >> half)) >> half
+    heads = np.flatnonzero(np.diff(bucket.astype(np.int64), prepend=-1))
+    return bucket[heads].astype(np.int64), np.append(heads, len(keys))
 
 
 def pages(block: int, keys: np.ndarray, n_buckets: int, extra: np.ndarray | None = None) -> pa.Table:
     """One row per bucket that gets any of the sorted, distinct ``keys``."""
-    edges = bucket_edges(keys, n_buckets)
-    used = np.flatnonzero(np.diff(edges))
+    used, edges = bucket_edges(keys, n_buckets)
+    parts = [slice(a, b) for a, b in pairwise(edges)]
     return page_table(
         used,
         block,
-        [keys[edges[b] : edges[b + 1]].tobytes() for b in used],
-        [by_planes(extra[edges[b] : edges[b + 1]]) if extra is not None else b"" for b in used],
+        [keys[part].tobytes() for part in parts],
+        [by_planes(extra[part]) if extra is not None else b"" for part in parts],
     )
 
 
@@ -109,12 +116,12 @@ def answered(got: pa.Table, hits: np.ndarray, sizes: list[int]) -> pa.Table:
     )
 
 
-def read_answers(answers: pa.Table, edges: np.ndarray) -> np.ndarray:
+def read_answers(answers: pa.Table, keys: np.ndarray, n_buckets: int) -> np.ndarray:
     """One boolean per key asked, from the answers to all pages of a block."""
-    out = np.zeros(edges[-1], bool)
-    for b, bits in zip(answers["bucket"].to_pylist(), answers["keys"].to_pylist(), strict=True):
-        size = edges[b + 1] - edges[b]
-        out[edges[b] : edges[b + 1]] = np.unpackbits(np.frombuffer(bits, np.uint8), count=size)
+    used, edges = bucket_edges(keys, n_buckets)
+    out = np.zeros(len(keys), bool)
+    for i, bits in zip(np.searchsorted(used, answers["bucket"].to_numpy()), answers["keys"].to_pylist(), strict=True):
+        out[edges[i] : edges[i + 1]] = np.unpackbits(np.frombuffer(bits, np.uint8), count=edges[i + 1] - edges[i])
     return out
 
 

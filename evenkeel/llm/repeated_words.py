@@ -97,7 +97,7 @@ def _ask_long(window: int, n_buckets: int):
     def ask(key: tuple[pa.Scalar, ...], block: pa.Table, answers: pa.Table) -> pa.Table:
         words = _Words(block, window)
         keys, counts, own = words.anchors()
-        repeated = (counts > 1) | bl.read_answers(answers, bl.bucket_edges(keys, n_buckets))
+        repeated = (counts > 1) | bl.read_answers(answers, keys, n_buckets)
         alive = repeated[np.searchsorted(keys, own)] if len(own) else np.zeros(0, bool)
         starts = words.starts[alive]
         hashes, first = np.unique(words.windows(starts), return_index=True)
@@ -130,7 +130,7 @@ def _remove(window: int, n_buckets: int):
         alive = np.unpackbits(np.frombuffer(note[0].as_py(), np.uint8), count=len(words.starts)).astype(bool)
         starts = words.starts[alive]
         hashes, first, which = np.unique(words.windows(starts), return_index=True, return_inverse=True)
-        earlier = bl.read_answers(answers.filter(pa.array(mine >= 0)), bl.bucket_edges(hashes, n_buckets))
+        earlier = bl.read_answers(answers.filter(pa.array(mine >= 0)), hashes, n_buckets)
         ids = words.ids[starts]
         gone = starts[earlier[which] | (ids > ids[first][which])] if len(starts) else starts
         steps = np.zeros(len(words.codes) + 1, np.int64)

@@ -31,6 +31,8 @@ STRETCH_BYTES = 1 << 19
 SMALL = 1 << 14
 # Sampled suffixes per bucket, from which the splitters are taken.
 SAMPLED = 16
+# Every task gets all splitters (16 bytes each). Beyond 2 TB of text buckets grow instead of their number.
+MOST_BUCKETS = 1 << 18
 
 
 def multikey_order(tokens: list[np.ndarray]) -> np.ndarray:
@@ -105,9 +107,10 @@ class _Suffixes:
 
     def edges(self, splitters: np.ndarray) -> np.ndarray:
         """Where each bucket begins: a bucket holds its lower splitter."""
-        a, b = np.searchsorted(self.phrase, splitters[:, 0]), np.searchsorted(self.phrase, splitters[:, 0], "right")
-        inner = [i + np.searchsorted(self.around[i:j], s) for i, j, s in zip(a, b, splitters[:, 1], strict=True)]
-        return np.array([0, *inner, len(self.phrase)], np.int64)
+        inner, last = np.searchsorted(self.phrase, splitters[:, 0]), np.searchsorted(self.phrase, splitters[:, 0], "right")
+        for i in np.flatnonzero(inner < last):  # the few whose phrase the block has
+            inner[i] += np.searchsorted(self.around[inner[i] : last[i]], splitters[i, 1])
+        return np.concatenate([[0], inner, [len(self.phrase)]]).astype(np.int64)
 
 
 def _texts(block: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
@@ -125,17 +128,18 @@ def _sample(window: int, rows: int):
 
 
 def _splitters(texts: DataFrame, n: int, window: int) -> np.ndarray:
-    """At most ``n - 1`` suffixes that cut the corpus in even buckets, from a bounded sample.
+    """Suffixes that cut the corpus of ``n`` blocks in even buckets, at most ``n`` and ``MOST_BUCKETS``.
 
-    One block in 4096 (at least one) is sampled. A splitter is a suffix of the corpus, so no
+    One block in 4096 (at least one) is sampled, for ``SAMPLED`` suffixes per bucket. A splitter is a suffix of the corpus, so no
     bucket but the first is empty and the neighbour of a border always lies in the next one.
     """
     blocks = 1 + n // 4096
+    buckets = min(n, MOST_BUCKETS)
     found = texts.where(F.col("block") < blocks).groupBy("block")
-    rows = found.applyInArrow(_sample(window, max(1000, SAMPLED * n // blocks)), "phrase long, around long").toArrow()
+    rows = found.applyInArrow(_sample(window, max(1000, SAMPLED * buckets // blocks)), "phrase long, around long").toArrow()
     tokens = [rows[c].to_numpy().view(np.uint64) for c in ("phrase", "around")]
     order = multikey_order(tokens)
-    at = order[np.linspace(0, len(order) - 1, n + 1).astype(np.int64)[1:-1]] if len(order) else order
+    at = order[np.linspace(0, len(order) - 1, buckets + 1).astype(np.int64)[1:-1]] if len(order) else order
     return np.unique(np.stack([t[at] for t in tokens], 1), axis=0)
 
 
@@ -145,15 +149,16 @@ def _ask_suffixes(window: int, splitters: np.ndarray):
         edges = own.edges(splitters)
         last = len(edges) - 1
         buckets, keys, extra = [], [], []
-        for b in range(last):
+        used = np.flatnonzero(np.diff(edges))
+        near = np.unique(np.concatenate([used - 1, used, used + 1]))
+        for b in near[(near >= 0) & (near < last)]:
             # One suffix beyond either border, if the next bucket holds it.
             below = int(b > 0 and edges[b - 1] < edges[b])
             above = int(b + 1 < last and edges[b + 1] < edges[b + 2])
             part = slice(edges[b] - below, edges[b + 1] + above)
-            if part.start < part.stop:
-                buckets.append(b)
-                keys.append(own.phrase[part].tobytes() + own.around[part].tobytes())
-                extra.append(bytes([below, above]) + np.packbits(own.many[part]).tobytes())
+            buckets.append(b)
+            keys.append(own.phrase[part].tobytes() + own.around[part].tobytes())
+            extra.append(bytes([below, above]) + np.packbits(own.many[part]).tobytes())
         return bl.page_table(buckets, key[0].as_py(), keys, extra)
 
     return ask
@@ -234,7 +239,7 @@ def _remove(window: int, n_buckets: int):
         low, high = np.frombuffer(note["keys"][0].as_py(), np.int64).reshape(2, -1)
         starts = _ranges(*np.frombuffer(note["extra"][0].as_py(), np.int64).reshape(2, -1))
         hashes, which, counts = np.unique(_window_hashes(data, begins, starts, window), return_inverse=True, return_counts=True)
-        again = (counts > 1) | bl.read_answers(answers.filter(pa.array(mine >= 0)), bl.bucket_edges(hashes, n_buckets))
+        again = (counts > 1) | bl.read_answers(answers.filter(pa.array(mine >= 0)), hashes, n_buckets)
         starts = starts[again[which]]
         steps = np.zeros(len(data) + 1, np.int32)
         np.add.at(steps, np.concatenate([low, starts]), 1)

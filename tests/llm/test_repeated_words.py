@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
+from evenkeel.llm import blocks
 from evenkeel.llm.repeated_words import remove_repeated_words
 
 
@@ -57,3 +59,14 @@ def test_repeated_and_missing_ids(spark):
     rows = [(1, text), (1, text), (None, text)]
     got = remove_repeated_words(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or -1, r.n_removed) for r in got) == [(-1, 20), (1, 0), (1, 0)]
+
+
+def test_buckets_of_hashes_follow_their_value():
+    """Whole numbers of any size give the same buckets; a block only names those that it uses."""
+    rng = np.random.default_rng(3)
+    keys = np.unique(np.concatenate([rng.integers(0, 2**64, 500, np.uint64), np.array([0, 2**63, 2**64 - 1], np.uint64)]))
+    for n in (1, 3, 64, 12_500_000):
+        used, edges = blocks.bucket_edges(keys, n)
+        found = np.repeat(used, np.diff(edges))
+        assert found.tolist() == [int(k) * n >> 64 for k in keys.tolist()]
+    assert [len(x) for x in blocks.bucket_edges(keys[:0], 5)] == [0, 1]
