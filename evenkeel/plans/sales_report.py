@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.functions.dates import iso_day
@@ -16,24 +18,54 @@ from evenkeel.sources.landing import read_landing, read_order_rows
 SIDES = {"order_month": "all_months", "country": "all_countries", "product_group": "all_groups"}
 
 
+def _with_subtotals(cell: Column) -> Column:
+    """A combination and the seven subtotals that it counts in."""
+    every = [summed for n in range(len(SIDES) + 1) for summed in combinations(SIDES, n)]
+    return F.array(
+        *[
+            F.struct(
+                *[F.when(F.lit(column not in summed), cell[column]).alias(column) for column in SIDES],
+                *[F.lit(column in summed).alias(name) for column, name in SIDES.items()],
+            )
+            for summed in every
+        ]
+    )
+
+
+def _distinct_ids(lines: DataFrame, column: str, name: str) -> DataFrame:
+    """Distinct ids per combination and subtotal.
+
+    All combinations of an id are brought together once, and each total it belongs to then counts it once. So
+    only counts are repeated for the eight kinds of total, not lines.
+    """
+    ids = lines.dropna(subset=[column]).groupBy(column).agg(F.collect_set(F.struct(*SIDES)).alias("cells"))
+    cells = F.array_distinct(F.flatten(F.transform("cells", _with_subtotals)))
+    return ids.select(F.inline(cells)).groupBy(*SIDES, *SIDES.values()).agg(F.count("*").alias(name))
+
+
 def sales_with_subtotals(order_rows: DataFrame, customers: DataFrame, increments: DataFrame) -> DataFrame:
     """Lines, distinct orders, distinct customers and amount per combination and per subtotal.
 
     Subtotals have true in the column of ``SIDES`` that names what they sum over. A missing month, country or group
-    is a value of its own. Lines are summed per order before they are repeated for the eight kinds of total.
+    is a value of its own.
     """
     month = F.trunc(iso_day("order_date"), "month").alias("order_month")
     lines = current_lines(order_rows).select("order_id", "customer_id", "product", month, money("amount").alias("amount"))
     groups = product_dimension(increments).filter("extract_date IS NOT NULL")
     lines = lookup_join(lines, customer_countries(customers), "customer_id")
     lines = lookup_join(lines, groups.select(F.col("product_id").alias("product"), "product_group"), "product")
-    orders = lines.groupBy(*SIDES, "order_id", "customer_id").agg(F.count("*").alias("lines"), F.sum("amount").alias("amount"))
-    return orders.cube(*SIDES).agg(
+    sums = lines.groupBy(*SIDES).agg(F.count("*").alias("lines"), F.sum("amount").alias("amount"))
+    found = sums.cube(*SIDES).agg(
         *[(F.grouping(column) == 1).alias(name) for column, name in SIDES.items()],
         F.sum("lines").alias("line_count"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
-        F.sum("amount").cast("double").alias("total_amount"),
+        F.sum("amount").alias("total_amount"),
+    )
+    for column, name in (("order_id", "order_count"), ("customer_id", "customer_count")):
+        found = found.unionByName(_distinct_ids(lines, column, name), allowMissingColumns=True)
+    return found.groupBy(*SIDES, *SIDES.values()).agg(
+        F.sum("line_count").alias("line_count"),
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("order_count", "customer_count")],
+        F.sum("total_amount").cast("double").alias("total_amount"),
     )
 
 

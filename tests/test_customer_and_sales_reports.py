@@ -62,3 +62,9 @@ def test_recommendations_of_a_customer_with_every_product(spark):
     lines = [(1, "all", f"p{n:02}", 1.0, None, 1, 0) for n in range(40)] + [(2, "new", "p00", 1.0, None, 1, 0), (3, None, "p01", 1.0, None, 1, 0)]
     found = recommendations.product_recommendations(order_lines(spark, lines)).orderBy("rank").collect()
     assert [tuple(r) for r in found] == [("new", n, f"p{n:02}", 0.5) for n in range(1, 11)]
+
+
+def test_subtotals_repeat_no_lines(spark, small_dir):
+    """Only the sums per combination are expanded to subtotals, not the ids to be counted."""
+    plan = sales_report.run_sales_report_with_subtotals(spark, small_dir)._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("- Expand") == 1
