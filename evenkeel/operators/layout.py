@@ -29,16 +29,16 @@ def stored_bytes(df: DataFrame) -> int:
     return int(files.agg(F.sum("file_size")).first()[0] or 0)
 
 
-def partition_profile(df: DataFrame) -> DataFrame:
+def partition_profile(df: DataFrame, size: str | None = None) -> DataFrame:
     """Rows and estimated bytes per physical partition, with the partition count.
 
-    Empty partitions appear with zero rows.
+    Empty partitions appear with zero rows. ``size`` names a column that holds each row's bytes, for rows
+    that were measured before they were moved; then the text they were measured by needn't move.
     """
     spark = df.sparkSession
-    count = df.rdd.getNumPartitions()
-    seen = df.select(F.spark_partition_id().alias("partition_id"), row_bytes(df).alias("b")).groupBy(
-        "partition_id"
-    ).agg(F.count(F.lit(1)).alias("rows"), F.sum("b").alias("estimated_bytes"))
+    placed = df.select(F.spark_partition_id().alias("partition_id"), (F.col(size) if size else row_bytes(df)).alias("b"))
+    count = placed.rdd.getNumPartitions()
+    seen = placed.groupBy("partition_id").agg(F.count(F.lit(1)).alias("rows"), F.sum("b").alias("estimated_bytes"))
     every = spark.range(count).select(F.col("id").cast("int").alias("partition_id"))
     return every.join(seen, "partition_id", "left").select(
         "partition_id",

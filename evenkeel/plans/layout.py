@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.operators import layout
+from evenkeel.operators.sizing import row_bytes
 from evenkeel.session import new_run_dir
 from evenkeel.sources.landing import read_order_rows
 from evenkeel.sources.tables import parquet_round_trip
@@ -74,8 +75,9 @@ def run_size_targeted_compaction(spark: SparkSession, tables_dir: str) -> DataFr
 
 def run_partition_profile(spark: SparkSession, tables_dir: str, partitions: int = 8) -> DataFrame:
     """Rows and estimated bytes of each partition of order lines hashed by partition key."""
-    rows = layout.repartition_by_key(read_order_rows(spark, tables_dir), "partition_key", partitions)
-    return layout.partition_profile(rows)
+    rows = read_order_rows(spark, tables_dir)
+    sized = rows.select("partition_key", row_bytes(rows).alias("row_size"))
+    return layout.partition_profile(layout.repartition_by_key(sized, "partition_key", partitions), "row_size")
 
 
 def run_parquet_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from evenkeel.operators.layout import partition_profile, repartition_by_key
+from evenkeel.operators.sizing import row_bytes
 from evenkeel.plans import approx, layout, streams
 from evenkeel.sources.landing import read_order_rows
 from tests.oracle import assert_same, duck, rows_of_spark
@@ -56,6 +58,13 @@ def test_partition_profile_accounts_for_every_row(spark, odd_dir):
     assert sum(r["rows"] for r in prof) == read_order_rows(spark, odd_dir).count()
 
 
+def test_a_profile_takes_sizes_measured_before_rows_moved(spark, small_dir):
+    rows = read_order_rows(spark, small_dir)
+    want = partition_profile(repartition_by_key(rows, "partition_key", 5)).collect()
+    sized = repartition_by_key(rows.select("partition_key", row_bytes(rows).alias("size")), "partition_key", 5)
+    assert sorted(partition_profile(sized, "size").collect()) == sorted(want)
+
+
 def test_approx_distinct_customers_within_tolerance(spark, mid_dir):
     got = {r[0]: (r[1], r[2]) for r in approx.run_approx_distinct_customers_per_key(spark, mid_dir).collect()}
     con = duck(mid_dir)
