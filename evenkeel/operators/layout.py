@@ -138,9 +138,12 @@ def compaction_partitions(total_bytes: int, target_mb: int = 128) -> int:
 
 
 def compact(df: DataFrame, path: str, target_mb: int = 128, max_records_per_file: int = 0) -> DataFrame:
-    """Rewrite ``df``, a table as read from files, in a file count set by its stored size."""
+    """Rewrite ``df``, a table as read from files, in a file count set by its stored size.
+
+    Rows are dealt by a hash of their values. Dealing them in turn would sort every input partition first.
+    """
     n = compaction_partitions(stored_bytes(df), target_mb)
-    writer = df.repartition(n).write.mode("errorifexists")
+    writer = df.repartitionById(n, row_salt(n, df.columns)).write.mode("errorifexists")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.parquet(path)

@@ -123,6 +123,16 @@ def test_compaction_follows_the_stored_size(spark, small_dir, tmp_path):
     assert len(list((tmp_path / "out").glob("*.parquet"))) == max(1, size >> 20)
 
 
+def test_compaction_deals_rows_by_their_values(spark, small_dir, tmp_path):
+    """Dealing rows in turn would sort every input partition first, and spread copies."""
+    rows = read_order_rows(spark, small_dir).distinct()
+    rows.union(rows).union(rows).repartition(3).write.option("compression", "none").parquet(f"{tmp_path}/order_rows.parquet")
+    done = compact(read_order_rows(spark, str(tmp_path)), f"{tmp_path}/out", 0.1)
+    copies = done.withColumn("file", F.input_file_name()).groupBy(*rows.columns).agg(F.count("*").alias("n"), F.count_distinct("file").alias("files"))
+    assert [tuple(r) for r in copies.select("n", "files").distinct().collect()] == [(3, 1)]
+    assert len(done.inputFiles()) > 2
+
+
 def test_joins_are_sized_by_their_rows(spark, small_dir):
     assert parts_for(10, 8) == 8 and parts_for(20_000_001, 8) == 21
     want = enrich.run_salted_join(spark, small_dir)
