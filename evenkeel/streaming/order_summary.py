@@ -85,7 +85,6 @@ def start_order_summary(
         (
             micro_batch_partials(batch)
             .withColumn("epoch", F.lit(epoch).cast("bigint"))
-            .hint("rebalance")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("epoch")
