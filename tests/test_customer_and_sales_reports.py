@@ -68,3 +68,18 @@ def test_subtotals_repeat_no_lines(spark, small_dir):
     """Only the sums per combination are expanded to subtotals, not the ids to be counted."""
     plan = sales_report.run_sales_report_with_subtotals(spark, small_dir)._jdf.queryExecution().optimizedPlan()
     assert plan.toString().count("- Expand") == 1
+
+
+def test_neighbours_are_those_of_all_pairs(spark):
+    """Every pair of products is compared, in whichever tiles they are; ties go to the smaller product."""
+    owned = {(c, p) for c in range(30) for p in range(25) if (c * 7 + p * p) % 5 < 2}
+    buyers = {p: {c for c, q in owned if q == p} for p in range(25)}
+    want = set()
+    for p, mine in buyers.items():
+        like = [(-len(mine & theirs) / len(mine | theirs), q) for q, theirs in buyers.items() if q != p and mine & theirs]
+        want |= {(p, q, -minus) for minus, q in sorted(like)[:4]}
+    rows = spark.createDataFrame(sorted(owned), "customer long, product long")
+    for size in (10_000_000, 20):
+        assert {tuple(r) for r in recommendations.similar_products(rows, 4, size).collect()} == want
+    plan = recommendations.similar_products(rows, 4)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
