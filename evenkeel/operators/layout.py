@@ -8,9 +8,11 @@ the partition it lands in.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
 from evenkeel.functions.salt import row_salt
 from evenkeel.operators.ordering import with_prefix_sum
@@ -18,11 +20,33 @@ from evenkeel.operators.profile import key_counts
 from evenkeel.operators.sizing import row_bytes
 from evenkeel.operators.windows import cuts_at_or_below
 
+
 def repartition_by_key(df: DataFrame, key: str, partitions: int = 4) -> DataFrame:
     """Hash rows into exactly ``partitions`` partitions by ``key``; a key never splits."""
     return df.repartition(partitions, key)
 
 
+def stored_parts(df: DataFrame, part: Column, parts: int, path: str) -> DataFrame:
+    """The rows of ``df`` in exactly ``parts`` partitions, numbered by ``part``, from files written below ``path``.
+
+    For few partitions that hold much. Stored columns take about a third of the room that exchanged rows take, and
+    rows are filed where they are read, with no exchange at all.
+    """
+    filed = df.withColumn("stored_part", part.cast("int"))
+    filed.write.option("compression", "zstd").partitionBy("stored_part").parquet(path)
+    schema = StructType(list(df.schema.fields)).add("stored_part", IntegerType())
+    stored = df.sparkSession.read.schema(schema).parquet(path)
+    each = [stored.filter(F.col("stored_part") == n).coalesce(1) for n in range(parts)]
+    # Spark makes one partition of a union of single ones. This scan of no files is none, and prevents that.
+    each.append(stored.filter(F.col("stored_part") == -1))
+    return reduce(DataFrame.union, each).drop("stored_part")
+
+
+def stored_by_key(df: DataFrame, key: str, path: str, partitions: int = 4) -> DataFrame:
+    """:func:`repartition_by_key` for large tables, by way of files below ``path``."""
+    return stored_parts(df, F.pmod(F.hash(key), F.lit(partitions)), partitions, path)
+
+
 def stored_bytes(df: DataFrame) -> int:
     """Size of the files that hold the rows of ``df``, a table as read from files."""
     files = df.select("_metadata.file_path", "_metadata.file_size").distinct()

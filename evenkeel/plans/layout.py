@@ -21,7 +21,8 @@ FROM order_rows"""
 
 def run_repartition_by_key(spark: SparkSession, tables_dir: str, partitions: int = 4) -> DataFrame:
     """Order lines hashed into ``partitions`` partitions by partition key."""
-    return layout.repartition_by_key(read_order_rows(spark, tables_dir), "partition_key", partitions)
+    path = new_run_dir(spark, "repartition_by_key")
+    return layout.stored_by_key(read_order_rows(spark, tables_dir), "partition_key", path, partitions)
 
 
 def run_frequency_balanced_partition(spark: SparkSession, tables_dir: str, buckets: int = 100) -> DataFrame:

@@ -7,10 +7,11 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from evenkeel.operators.layout import partition_profile, repartition_by_key
+from evenkeel.operators.layout import partition_profile, repartition_by_key, stored_parts
 from evenkeel.operators.sizing import row_bytes
 from evenkeel.plans import approx, layout, streams
 from evenkeel.sources.landing import read_order_rows
+from evenkeel.sources.tables import in_few_partitions
 from tests.oracle import assert_same, duck, rows_of_spark
 
 
@@ -27,6 +28,19 @@ def test_repartition_by_key(spark, odd_dir):
     assert spread.filter(F.col("p") > 1).isEmpty()
 
 
+def test_few_partitions_are_read_from_files(spark, odd_dir, tmp_path):
+    """Each of few partitions reads its own files; nothing is exchanged, and one may be empty."""
+    rows = read_order_rows(spark, odd_dir)
+    laid = stored_parts(rows, F.when(F.col("order_id") % 2 == 0, 2).otherwise(0), 4, str(tmp_path / "parts"))
+    assert laid.rdd.getNumPartitions() == 4
+    assert {(r[0], r[1]) for r in laid.select(F.spark_partition_id(), F.col("order_id") % 2).distinct().collect()} == {(0, 1), (2, 0)}
+    few = in_few_partitions(rows.repartition(40), 4, str(tmp_path / "staged"))
+    assert few.rdd.getNumPartitions() == 4
+    for df in (laid, few, layout.run_repartition_by_key(spark, odd_dir)):
+        assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
+        _same_rows_as_input(spark, df, odd_dir)
+
+
 def test_frequency_buckets(spark, odd_dir):
     assert_same(layout.run_frequency_balanced_partition(spark, odd_dir), layout.FREQUENCY_BUCKETS_SQL, odd_dir)
 
