@@ -70,3 +70,8 @@ def test_fact_load_accounts_for_every_line_and_can_be_repeated(spark, odd_dir, t
 def test_forecast_of_a_join_without_matches(spark):
     a, b = spark.createDataFrame([(1,), (None,)], "k long"), spark.createDataFrame([(2,), (None,)], "k long")
     assert tuple(forecast.join_forecast(a, "k", b, "k").first()) == (0, 0, None, 0, None, "broadcast")
+
+
+def test_lines_are_read_once_for_all_counts_of_baskets(spark, small_dir):
+    plan = baskets.products_bought_together(read_order_rows(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan
