@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from evenkeel.operators.joins import sized_salted_join
-from evenkeel.plans import baskets, facts, forecast, quality
+from evenkeel.plans import baskets, batches, facts, forecast, quality
 from evenkeel.sources.landing import ORDER_ROWS, read_landing, read_order_rows
 from evenkeel.sources.versions import read_version
 from tests.oracle import assert_same, duck, rows_of_spark
@@ -75,3 +75,11 @@ def test_forecast_of_a_join_without_matches(spark):
 def test_lines_are_read_once_for_all_counts_of_baskets(spark, small_dir):
     plan = baskets.products_bought_together(read_order_rows(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
     assert "FileScan" not in plan
+
+
+def test_repeated_lines_are_counted_in_bounded_parts(spark, small_dir):
+    """No task counts lines before they are exchanged, and they are exchanged once to be counted."""
+    rows = read_order_rows(spark, small_dir)
+    plan = batches.duplicate_line_report(rows, 1_000)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.rindex("Exchange") :]
+    assert plan.count("Exchange") == 2
