@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegerType, StructType
 from evenkeel.functions.salt import row_salt
 from evenkeel.operators.ordering import with_prefix_sum
 from evenkeel.operators.profile import key_counts
-from evenkeel.operators.sizing import row_bytes
+from evenkeel.operators.sizing import fits_broadcast, row_bytes
 from evenkeel.operators.windows import cuts_at_or_below
 
 
@@ -136,10 +136,17 @@ def greedy_frequency_groups(df: DataFrame, key: str, groups: int = 100) -> DataF
     return walked.select(key, "row_count", group.cast("int").alias("group_id"))
 
 
-def lay_out_by_bucket(df: DataFrame, key: str, assignment: DataFrame, buckets: int) -> DataFrame:
-    """Move each row to the partition numbered by its key's bucket."""
+def lay_out_by_bucket(df: DataFrame, key: str, assignment: DataFrame, buckets: int, staged: str | None = None) -> DataFrame:
+    """Move each row to the partition numbered by its key's bucket.
+
+    With ``staged``, a new folder, by way of files there, for buckets that hold much; see :func:`stored_parts`.
+    """
     a = assignment.select(F.col(key).alias("__bkey"), F.col("bucket").alias("__bucket"))
+    if fits_broadcast(a):
+        a = F.broadcast(a)
     joined = df.join(a, df[key].eqNullSafe(a["__bkey"]), "left")
+    if staged:
+        return stored_parts(joined, F.col("__bucket"), buckets, staged).drop("__bkey", "__bucket")
     return joined.repartitionById(buckets, F.col("__bucket")).drop("__bkey", "__bucket")
 
 

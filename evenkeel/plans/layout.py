@@ -31,7 +31,8 @@ def run_frequency_balanced_partition(spark: SparkSession, tables_dir: str, bucke
     rows = read_order_rows(spark, tables_dir)
     assignment = layout.frequency_buckets(rows, "partition_key", buckets)
     out = new_run_dir(spark, "frequency_balanced_partition")
-    layout.lay_out_by_bucket(rows, "partition_key", assignment, buckets).write.parquet(f"{out}/orders")
+    laid = layout.lay_out_by_bucket(rows, "partition_key", assignment, buckets, f"{out}/staged")
+    laid.write.parquet(f"{out}/orders")
     return assignment
 
 

@@ -101,6 +101,17 @@ def test_frequency_buckets_land_in_their_partitions(spark, small_dir):
     assert check.count() == rows.count()
 
 
+def test_buckets_are_read_from_files(spark, small_dir, tmp_path):
+    """Rows reach their bucket's partition with no exchange."""
+    rows = read_order_rows(spark, small_dir)
+    assignment = frequency_buckets(rows, "partition_key", 10)
+    laid = lay_out_by_bucket(rows, "partition_key", assignment, 10, str(tmp_path / "staged"))
+    assert "Exchange" not in laid._jdf.queryExecution().executedPlan().toString()
+    bucket = {r.partition_key: r.bucket for r in assignment.collect()}
+    found = laid.select("partition_key", F.spark_partition_id()).collect()
+    assert len(found) == rows.count() and all(bucket[key] == place for key, place in found)
+
+
 def test_hot_key_slice_balance_report(spark, mid_dir):
     report = skew.run_hot_key_slice_balance(spark, mid_dir).collect()
     assert report, "the hot keys should be reported"
