@@ -14,7 +14,9 @@ from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, St
 
 from evenkeel.functions.money import money
 from evenkeel.operators.joins import sized_salted_join
+from evenkeel.operators.sizing import NARROW_ROW_LIMIT, fits_broadcast
 from evenkeel.plans.common import current_lines
+from evenkeel.session import shared_work_dir
 from evenkeel.sources.landing import RETURN_LINES, landing_stream
 from evenkeel.sources.stream_log import read_log, start_log
 from evenkeel.streaming.key_totals import order_stream
@@ -22,23 +24,20 @@ from evenkeel.streaming.key_totals import order_stream
 RETURNS = (
     StructType().add("return_order_line_id", StringType()).add("sales_order_id", LongType()).add("product_id", StringType()).add("quantity", IntegerType())
 )
-ORDER_PARTS = (
+ORDER_LINES = (
     StructType()
     .add("batch_id", LongType())
     .add("ingested_at", TimestampType())
     .add("order_id", LongType())
     .add("product", StringType())
-    .add("line_count", LongType())
-    .add("amount", DecimalType(28, 2))
+    .add("amount", DecimalType(18, 2))
     .add("customer_id", StringType())
 )
 
 
-def order_parts(lines: DataFrame) -> DataFrame:
-    """What each delivery says of an order, per product."""
-    return lines.groupBy(*ORDER_PARTS.fieldNames()[:4]).agg(
-        F.count("*").alias("line_count"), F.sum(money("amount")).alias("amount"), F.min("customer_id").alias("customer_id")
-    )
+def matched_columns(lines: DataFrame) -> DataFrame:
+    """What a return needs to know of order lines."""
+    return lines.withColumn("amount", money("amount")).select(*ORDER_LINES.fieldNames())
 
 
 def start_return_matching(
@@ -54,19 +53,31 @@ def start_return_matching(
     order_lines = order_stream(spark, orders, max_files_per_trigger)
     return [
         start_log(return_lines, f"{work_dir}/returns", f"{work_dir}/returns_checkpoint", lambda b: b.select(*RETURNS.fieldNames()), processing_time),
-        start_log(order_lines, f"{work_dir}/orders", f"{work_dir}/orders_checkpoint", order_parts, processing_time),
+        start_log(order_lines, f"{work_dir}/orders", f"{work_dir}/orders_checkpoint", matched_columns, processing_time),
     ]
 
 
-def match_returns(returns: DataFrame, parts: DataFrame) -> DataFrame:
+def returned_lines(returns: DataFrame, lines: DataFrame) -> DataFrame:
+    """The current lines of the orders that ``returns`` name.
+
+    Few orders are returned, so the others are left out where they are read, before any line moves.
+    """
+    shared_work_dir(lines.sparkSession)
+    returned = returns.select(F.col("sales_order_id").alias("order_id")).dropna().distinct()
+    if fits_broadcast(returned, NARROW_ROW_LIMIT):
+        returned = F.broadcast(returned)
+    return current_lines(lines, lines.join(returned, "order_id", "left_semi")).checkpoint()
+
+
+def match_returns(returns: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per return line, with its order's current lines, amount, customer, and whether it held the product."""
-    parts = current_lines(parts)
-    orders = parts.groupBy(F.col("order_id").alias("sales_order_id")).agg(
-        F.sum("line_count").alias("order_lines"), F.sum("amount").cast("double").alias("order_amount"), F.min("customer_id").alias("customer_id")
+    lines = returned_lines(returns, lines)
+    orders = lines.groupBy(F.col("order_id").alias("sales_order_id")).agg(
+        F.count("*").alias("order_lines"), F.sum("amount").cast("double").alias("order_amount"), F.min("customer_id").alias("customer_id")
     )
     # A pair with a missing half matches nothing, so it is no key at all.
     pair = F.when(F.col("sales_order_id").isNotNull() & F.col("product_id").isNotNull(), F.struct("sales_order_id", "product_id"))
-    products = parts.select(F.col("order_id").alias("sales_order_id"), F.col("product").alias("product_id"))
+    products = lines.select(F.col("order_id").alias("sales_order_id"), F.col("product").alias("product_id"))
     products = products.select(pair.alias("pair"), F.lit(True).alias("ordered")).dropna(subset=["pair"]).distinct()
     found = sized_salted_join(returns, orders, "sales_order_id", how="left").withColumn("pair", pair)
     return sized_salted_join(found, products, "pair", how="left").select(
@@ -80,7 +91,7 @@ def match_returns(returns: DataFrame, parts: DataFrame) -> DataFrame:
 
 def matched_returns(spark: SparkSession, work_dir: str) -> DataFrame:
     """The matches so far; both streams may be running."""
-    return match_returns(read_log(spark, f"{work_dir}/returns", RETURNS), read_log(spark, f"{work_dir}/orders", ORDER_PARTS))
+    return match_returns(read_log(spark, f"{work_dir}/returns", RETURNS), read_log(spark, f"{work_dir}/orders", ORDER_LINES))
 
 
 def run_return_matching(spark: SparkSession, returns: str, orders: str, work_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from evenkeel.plans import demand, streams
+from evenkeel.plans.common import current_lines
 from evenkeel.sources.landing import ORDER_ROWS, read_landing, read_order_rows
-from evenkeel.streaming.return_matching import matched_returns, start_return_matching
+from evenkeel.streaming.return_matching import matched_columns, matched_returns, returned_lines, start_return_matching
 from tests.oracle import assert_same, rows_of_spark
 
 WEEK = dt.timedelta(7)
@@ -76,3 +77,15 @@ def test_return_matching_of_single_files(spark, odd_dir):
     found = streams.run_streaming_return_matching(spark, odd_dir)
     assert_same(found, streams.MATCHED_RETURNS_SQL, odd_dir)
     assert found.filter(F.col("product_ordered") & (F.col("order_lines") == 0)).isEmpty()
+
+
+def test_only_lines_of_returned_orders_move(spark, odd_dir):
+    """Orders that nobody returned are left out where they are read."""
+    orders, returns = read_order_rows(spark, odd_dir), read_landing(spark, odd_dir, "return_lines")
+    lines = matched_columns(orders)
+    assert "Exchange" not in lines._jdf.queryExecution().executedPlan().toString()
+    kept = returned_lines(returns, lines)
+    asked = {r[0] for r in returns.select("sales_order_id").collect()}
+    current = current_lines(orders).select("order_id").collect()
+    assert sorted(r.order_id for r in kept.collect()) == sorted(r.order_id for r in current if r.order_id in asked)
+    assert 0 < kept.count() < len(current)
