@@ -30,7 +30,8 @@ def day(n):
     return None if n is None else dt.date(2024, 1, 1) + dt.timedelta(days=int(n))
 
 
-def test_as_of_join_with_a_hot_key_and_ties(spark):
+@pytest.mark.parametrize("sorted_together", [False, True])
+def test_as_of_join_with_a_hot_key_and_ties(spark, sorted_together):
     rng = np.random.default_rng(1)
     keys = ["hot"] * 400 + ["a", "b", None, "unchanged"] * 20
     rows = [(i, k, day(rng.integers(40)) if i % 50 else None, "own") for i, k in enumerate(keys)]
@@ -38,7 +39,8 @@ def test_as_of_join_with_a_hot_key_and_ties(spark):
     changes += [(100, "hot", None, 9, "undated"), (101, "late", day(3), 1, "v101")]
     left = spark.createDataFrame(rows, "id long, k string, day date, value string")
     right = spark.createDataFrame(changes, "change long, key string, since date, noted int, value string")
-    found = as_of_join(left, right, "k", "key", "day", "since", ["value"], ["noted", "change"], matched="found", slices=16)
+    limit = {"broadcast_rows": 0} if sorted_together else {}
+    found = as_of_join(left, right, "k", "key", "day", "since", ["value"], ["noted", "change"], matched="found", slices=16, **limit)
     assert found.columns == ["id", "k", "day", "value", "found"]
 
     def expected(k, at):
@@ -49,6 +51,14 @@ def test_as_of_join_with_a_hot_key_and_ties(spark):
     assert sorted(found.collect(), key=lambda r: r.id) == want
 
 
+def test_rows_stay_where_they_are_beside_few_changes(spark):
+    rows = spark.range(1000).select((F.col("id") % 7).alias("k"), F.col("id").alias("at"))
+    changes = spark.range(70).select((F.col("id") % 7).alias("key"), F.col("id").alias("since"), F.col("id").alias("value"))
+    found = as_of_join(rows, changes, "k", "key", "at", "since", ["value"])
+    moved = found.select("k", "at", "value", F.spark_partition_id().alias("part")).exceptAll(rows.select("k", "at", F.least("at", F.col("k") + 63).alias("value"), F.spark_partition_id()))
+    assert moved.isEmpty()
+
+
 @pytest.mark.parametrize("slices", [1, 7, 60])
 def test_recent_window_takes_any_function(spark, slices):
     """With 60 slices most hold fewer rows than the frames reach back."""
