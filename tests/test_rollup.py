@@ -9,6 +9,7 @@ from evenkeel.plans.rollup import (
     run_order_summary_partitioned_load,
     run_order_summary_with_ids,
     run_salted_order_summary,
+    placed_by_key,
     write_partitioned_summary,
 )
 from evenkeel.sources.landing import read_order_rows
@@ -48,3 +49,14 @@ def test_partitioned_load_keeps_empty_and_null_keys_apart(spark, small_dir, tmp_
     odd = rows.withColumn("partition_key", F.lit("")).union(rows.withColumn("partition_key", F.lit(None).cast("string")))
     table, _ = write_partitioned_summary(odd, str(tmp_path))
     assert {r[0] for r in table.select("partition_key").collect()} == {"", None}
+
+
+def test_partitioned_load_moves_lines_once(spark, small_dir):
+    """Summarised where they are placed, with a hot key in several parts; the rows are those of the plain roll-up."""
+    rows = read_order_rows(spark, small_dir)
+    summary = order_rollup(placed_by_key(rows, 50), placed_by=["part"])
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2, "one of lines, one of the rows per key"
+    assert summary.exceptAll(order_rollup(rows)).isEmpty() and order_rollup(rows).exceptAll(summary).isEmpty()
+    parts = placed_by_key(rows, 50).groupBy("partition_key").agg(F.countDistinct("part").alias("parts"), F.count("*").alias("n"))
+    assert parts.filter("n <= 50 AND parts > 1 OR n > 200 AND parts < 3").isEmpty() and not parts.filter("n > 200").isEmpty()
