@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.operators.sizing import NARROW_ROW_LIMIT, fits_broadcast
-from evenkeel.operators.windows import WindowSpec, sliced_window
+from evenkeel.operators.windows import WindowSpec, sliced_window, stored_rows
 
 # A row is compared with every change of its key, so keys with more changes than this are sorted instead.
 MAX_COMPARED = 1000
@@ -66,7 +66,7 @@ def as_of_join(
     own = rows.select(F.col(row_key).alias("asof_key"), F.col(row_time).alias("asof_time"), F.struct(*rows.columns).alias("asof_row"))
     # The latest change is the largest so far. A row and the changes of its own time are peers, so it sees them.
     latest = [WindowSpec("max", "asof_found", "asof_change")]
-    found = sliced_window(own.unionByName(known, allowMissingColumns=True), ["asof_key"], "asof_time", latest, slices)
+    found = sliced_window(stored_rows(own.unionByName(known, allowMissingColumns=True)), ["asof_key"], "asof_time", latest, slices)
     kept = [F.col(f"asof_row.`{c}`") for c in rows.columns if c not in values]
     taken = [F.col(f"asof_found.asof_values.`{c}`") for c in values]
     flag = [F.col("asof_found").isNotNull().alias(matched)] if matched else []

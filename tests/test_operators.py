@@ -19,7 +19,7 @@ from evenkeel.operators.layout import frequency_buckets, greedy_frequency_groups
 from evenkeel.operators.ordering import with_global_rank, with_prefix_sum
 from evenkeel.operators.profile import detect_hot_keys, skew_profile
 from evenkeel.operators.salting import adaptive_salt_counts, apply_adaptive_salt, salt_hot_keys, split_by_key_set
-from evenkeel.operators.windows import WindowSpec, plain_window, slice_balance, sliced_window
+from evenkeel.operators.windows import WindowSpec, assign_slices, plain_window, slice_balance, sliced_window
 
 
 def same(a, b):
@@ -255,3 +255,13 @@ def test_salted_spread_ids(spark, measures):
     hot = spread.filter(F.col("k") == "SKEWED_KEY").select(F.spark_partition_id().alias("p")).distinct().count()
     assert hot == 16
     same(spread, measures)
+
+
+def test_sliced_window_moves_rows_once(spark):
+    """Slices follow from cut points, so rows are neither sorted nor stored before the window."""
+    df = spark.range(5000).select(F.when(F.col("id") % 3 > 0, -1).otherwise(F.col("id")).alias("k"), (F.col("id") % 700).alias("o"))
+    placed = assign_slices(df, ["k"], "o", 20)
+    assert "Exchange hashpartitioning" not in placed._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange rangepartitioning" not in placed._jdf.queryExecution().executedPlan().toString()
+    assert placed.filter("k = -1").select("__slice").distinct().count() == 14
+    assert placed.filter("k <> -1 AND __slice IS NOT NULL").isEmpty()
