@@ -83,3 +83,12 @@ def test_repeated_lines_are_counted_in_bounded_parts(spark, small_dir):
     plan = batches.duplicate_line_report(rows, 1_000)._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" not in plan[plan.rindex("Exchange") :]
     assert plan.count("Exchange") == 2
+
+
+def test_profiles_count_values_in_small_parts(spark):
+    """A task holds the values of its rows, so the rows of one large file are shared out."""
+    rows = spark.range(0, 8000, 1, 1).select("id", F.col("id").cast("string").alias("name"))
+    sizes = [r["count"] for r in quality.in_parts(rows, 1000).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1300
+    found = quality.column_profiles({"t": rows}, 1000).select("column_name", "row_count", "distinct_count", "blank_count").collect()
+    assert sorted(map(tuple, found)) == [("id", 8000, 8000, None), ("name", 8000, 8000, 0)]
